@@ -79,7 +79,7 @@ def clean_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.quality_row_counts(P.mart(spark, source_dir))
+    return cleaning.quality_row_counts(P.stored_mart(spark, source_dir))
 
 
 def quality_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -305,7 +305,7 @@ def write_if_empty(spark: SparkSession, source_dir: str) -> DataFrame:
 def engagement_report(spark: SparkSession, source_dir: str) -> DataFrame:
     from viewpulse.plans.report import engagement_report as report
 
-    return report(spark, P.mart(spark, source_dir), run_folder(spark, "engagement-report"))
+    return report(spark, P.stored_mart(spark, source_dir), run_folder(spark, "engagement-report"))
 
 
 def export_filtered_csv(spark: SparkSession, source_dir: str, run_date: str = "20240601") -> DataFrame:

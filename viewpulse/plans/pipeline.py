@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.operators.cleaning import clean_summary
+from viewpulse.session import checkpoint_root
 from viewpulse.operators.dashboard import known_rows
 from viewpulse.operators.mart import engagement_summary
 from viewpulse.operators.staging import named_events
@@ -68,8 +69,19 @@ def mart(spark: SparkSession, source_dir: str) -> DataFrame:
                               talent(spark, source_dir))
 
 
+def stored_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart, materialised once in the checkpoint folder.
+
+    Reports read the mart several times in one plan (the overall mean used
+    for imputation, the time-column choice, shares of totals); reading a
+    checkpoint keeps every one of those reads from rebuilding it.
+    """
+    checkpoint_root(spark)
+    return mart(spark, source_dir).checkpoint(eager=True)
+
+
 def cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_summary(mart(spark, source_dir))
+    return clean_summary(stored_mart(spark, source_dir))
 
 
 def filtered(spark: SparkSession, source_dir: str) -> DataFrame:

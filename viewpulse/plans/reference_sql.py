@@ -27,7 +27,7 @@ def _expand(text: str, folder) -> str:
     for line in text.splitlines():
         if line.strip().startswith("-- include:"):
             name = line.split(":", 1)[1].strip()
-            lines.append((folder / f"_{name}.sql").read_text(encoding="utf-8").rstrip())
+            lines.append(_expand((folder / f"_{name}.sql").read_text(encoding="utf-8").rstrip(), folder))
         else:
             lines.append(line)
     return "\n".join(lines)

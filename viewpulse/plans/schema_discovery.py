@@ -74,7 +74,7 @@ def discover_event_schema(records: DataFrame, payloads: tuple[str, str] = ("LOG"
         *[F.count_if(F.col(f"__{p}").isNull()).alias(f"present_{p}") for p in payloads],
         *[F.count_if(F.col(f"__{p}").isNull() & F.col(p).isNotNull()).alias(f"non_null_{p}") for p in payloads])
     fixed_rows = fixed.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.lit(_sql_type(outer_types[c])).alias("type"),
+        F.struct(F.lit(c).alias("column_name"), F.lit(_sql_type(outer_types.get(c, "string"))).alias("type"),
                  F.col(f"present_{c}").alias("present"), F.col(f"non_null_{c}").alias("non_null"))
         for c in (*outer, *payloads)])).alias("r")).select("r.*")
     fixed_rows = fixed_rows.where(~F.col("column_name").isin(*payloads) | (F.col("present") > 0))

@@ -17,43 +17,57 @@ from viewpulse.columns import EVENT_FIELDS, PAYLOAD_COLUMNS
 from viewpulse.functions.payload import (
     flattened_candidates,
     get_raw,
+    is_number_value,
     is_object_value,
     parse_array,
     parse_object,
-    variant_as,
 )
 
 _PARSED = "__payload_{}"
-_LOOKED = "__keys_{}"
+_PRESENT = "__present_{}"
+_TYPED = "__typed_{}"
 
 
-def _lookup_struct(fields: list[tuple[str, str]]) -> tuple[str, dict[tuple[str, ...], tuple[str, ...]]]:
-    """A struct type holding every candidate key path of ``fields``.
+def _checked(raw: Column, typed: Column, data_type: str) -> Column:
+    """Numeric columns take JSON numbers only; text columns take any value."""
+    if data_type == "string":
+        return typed
+    return F.when(typed.isNotNull() & is_number_value(raw), typed)
 
-    Returns the DDL type and, per key path, the struct field names that reach
-    it.  Top-level keys are VARIANT fields; nested keys sit in a struct under
-    their parent.  A parent whose name is also a top-level candidate is given
-    an alias so the two never collide.
+
+def _lookup_structs(fields: list[tuple[str, str]]) -> tuple[str, str, dict[tuple[str, ...], tuple[str, ...]]]:
+    """Struct types holding every candidate key path of ``fields``.
+
+    Returns the presence type (every path as VARIANT, so a missing key is SQL
+    NULL and a JSON null is a variant null), the typed type (every path as
+    its column's type) and, per key path, the struct field names reaching
+    it.  Nested keys sit in a struct under their parent.  A parent whose name
+    is also a top-level candidate is read through the top-level field only.
     """
-    top_level: list[str] = []
-    nested: dict[str, list[str]] = {}
-    for name, _ in fields:
+    top_level: dict[str, str] = {}
+    nested: dict[str, dict[str, str]] = {}
+    for name, data_type in fields:
         top, *splits = flattened_candidates(name)
-        if top[0] not in top_level:
-            top_level.append(top[0])
+        top_level.setdefault(top[0], data_type)
         for parent, child in splits:
-            children = nested.setdefault(parent, [])
-            if child not in children:
-                children.append(child)
+            nested.setdefault(parent, {}).setdefault(child, data_type)
     accessors: dict[tuple[str, ...], tuple[str, ...]] = {(k,): (k,) for k in top_level}
-    members = [f"`{k}`: VARIANT" for k in top_level]
+    presence = [f"`{k}`: VARIANT" for k in top_level]
+    typed = [f"`{k}`: {t.upper()}" for k, t in top_level.items()]
     for parent, children in nested.items():
         if parent in top_level:
-            continue  # read through the top-level VARIANT instead
-        members.append(f"`{parent}`: STRUCT<" + ", ".join(f"`{c}`: VARIANT" for c in children) + ">")
+            continue
+        presence.append(f"`{parent}`: STRUCT<" + ", ".join(f"`{c}`: VARIANT" for c in children) + ">")
+        typed.append(f"`{parent}`: STRUCT<" + ", ".join(f"`{c}`: {t.upper()}" for c, t in children.items()) + ">")
         for child in children:
             accessors[(parent, child)] = (parent, child)
-    return "STRUCT<" + ", ".join(members) + ">", accessors
+    return "STRUCT<" + ", ".join(presence) + ">", "STRUCT<" + ", ".join(typed) + ">", accessors
+
+
+def _field(struct: Column, names: tuple[str, ...]) -> Column:
+    for n in names:
+        struct = struct.getField(n)
+    return struct
 
 
 def flatten_events(records: DataFrame, fields: list[tuple[str, str]] | None = None,
@@ -74,18 +88,18 @@ def flatten_events(records: DataFrame, fields: list[tuple[str, str]] | None = No
         *[F.col(c) for c in records.columns],
         *[parse_object(F.col(p)).alias(_PARSED.format(p)) for p in payloads],
     )
-    # One cast per payload reads every candidate key path at once into a
-    # struct of VARIANTs; a missing key is SQL NULL, a JSON null a variant null.
-    struct_type, accessors = _lookup_struct(fields)
+    # Two casts per payload read every candidate key path at once: one into
+    # VARIANTs (presence: missing key is SQL NULL, JSON null is not) and one
+    # into the columns' types (values).
+    presence_type, typed_type, accessors = _lookup_structs(fields)
     looked_up = parsed.select(
         *[F.col(c) for c in records.columns],
         *[F.col(_PARSED.format(p)) for p in payloads],
-        *[F.try_variant_get(F.col(_PARSED.format(p)), "$", struct_type).alias(_LOOKED.format(p))
+        *[F.try_variant_get(F.col(_PARSED.format(p)), "$", presence_type).alias(_PRESENT.format(p))
+          for p in payloads],
+        *[F.try_variant_get(F.col(_PARSED.format(p)), "$", typed_type).alias(_TYPED.format(p))
           for p in payloads],
     )
-    slots = {(p, path): F.col(_LOOKED.format(p)).getField(accessors[path][0]) if len(accessors[path]) == 1
-             else F.col(_LOOKED.format(p)).getField(accessors[path][0]).getField(accessors[path][1])
-             for p in payloads for path in accessors}
     out: list[Column] = []
     for name, data_type in fields:
         if name in outer:
@@ -93,14 +107,15 @@ def flatten_events(records: DataFrame, fields: list[tuple[str, str]] | None = No
         else:
             value = F.lit(None).cast(data_type)
         for p in payloads:  # later payloads override earlier ones
-            top, *nested = flattened_candidates(name)
-            top_value = slots[(p, top)]
-            present = top_value.isNotNull() & ~is_object_value(top_value)
-            chosen = F.when(present, variant_as(top_value, data_type))
+            top, *nested = [path for path in flattened_candidates(name) if path in accessors]
+            raw = _field(F.col(_PRESENT.format(p)), accessors[top])
+            present = raw.isNotNull() & ~is_object_value(raw)
+            chosen = F.when(present, _checked(raw, _field(F.col(_TYPED.format(p)), accessors[top]), data_type))
             for path in nested:
-                nested_value = slots[(p, path)]
-                chosen = F.when(nested_value.isNotNull(), variant_as(nested_value, data_type)).otherwise(chosen)
-                present = present | nested_value.isNotNull()
+                raw_nested = _field(F.col(_PRESENT.format(p)), accessors[path])
+                typed_nested = _field(F.col(_TYPED.format(p)), accessors[path])
+                chosen = F.when(raw_nested.isNotNull(), _checked(raw_nested, typed_nested, data_type)).otherwise(chosen)
+                present = present | raw_nested.isNotNull()
             value = F.when(present, chosen).otherwise(value)
         out.append(value.alias(name))
     field_names = {n for n, _ in fields}
