@@ -56,6 +56,8 @@ def _lookup_structs(fields: list[tuple[str, str]]) -> tuple[str, str, dict[tuple
     typed = [f"`{k}`: {t.upper()}" for k, t in top_level.items()]
     for parent, children in nested.items():
         if parent in top_level:
+            for child in children:
+                accessors[(parent, child)] = (parent, "", child)  # read through the top-level VARIANT
             continue
         presence.append(f"`{parent}`: STRUCT<" + ", ".join(f"`{c}`: VARIANT" for c in children) + ">")
         typed.append(f"`{parent}`: STRUCT<" + ", ".join(f"`{c}`: {t.upper()}" for c, t in children.items()) + ">")
@@ -64,12 +66,26 @@ def _lookup_structs(fields: list[tuple[str, str]]) -> tuple[str, str, dict[tuple
     return "STRUCT<" + ", ".join(presence) + ">", "STRUCT<" + ", ".join(typed) + ">", accessors
 
 
-def _field(struct: Column, names: tuple[str, ...]) -> Column:
+def _field(struct: Column, names: tuple[str, ...], data_type: str | None = None) -> Column:
+    """The value at ``names`` in a looked-up struct.
+
+    ``(parent, "", child)`` marks a nested key whose parent is also a
+    top-level column: it is read from the parent's VARIANT, as a VARIANT
+    (``data_type`` None) or as ``data_type``.
+    """
+    if len(names) == 3:
+        parent = struct.getField(names[0])
+        return F.try_variant_get(parent, _key_path(names[2]), data_type or "variant")
     for n in names:
         struct = struct.getField(n)
     return struct
 
 
+def _key_path(key: str) -> str:
+    escaped = key.replace("\\", "\\\\").replace('"', '\\"')
+    return f'$["{escaped}"]'
+
+
 def flatten_events(records: DataFrame, fields: list[tuple[str, str]] | None = None,
                    payloads: list[str] | None = None) -> DataFrame:
     """Flatten payload columns of ``records`` into typed columns.
@@ -113,7 +129,8 @@ def flatten_events(records: DataFrame, fields: list[tuple[str, str]] | None = No
             chosen = F.when(present, _checked(raw, _field(F.col(_TYPED.format(p)), accessors[top]), data_type))
             for path in nested:
                 raw_nested = _field(F.col(_PRESENT.format(p)), accessors[path])
-                typed_nested = _field(F.col(_TYPED.format(p)), accessors[path])
+                typed_nested = (_field(F.col(_PRESENT.format(p)), accessors[path], data_type)
+                                if len(accessors[path]) == 3 else _field(F.col(_TYPED.format(p)), accessors[path]))
                 chosen = F.when(raw_nested.isNotNull(), _checked(raw_nested, typed_nested, data_type)).otherwise(chosen)
                 present = present | raw_nested.isNotNull()
             value = F.when(present, chosen).otherwise(value)
