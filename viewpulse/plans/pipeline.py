@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.operators.cleaning import clean_summary
+from viewpulse.columns import EVENT_FIELDS
 from viewpulse.session import checkpoint_root
 from viewpulse.operators.dashboard import known_rows
 from viewpulse.operators.mart import engagement_summary
@@ -60,8 +61,15 @@ def talent(spark: SparkSession, source_dir: str) -> DataFrame:
     return roster_rows(talent_table_rows(spark, source_dir))
 
 
+# Flattened fields that named events read; flattening only these keeps the
+# per-row lookups to what the mart needs.
+NAMED_EVENT_INPUTS = {"event", "content_id", "content_talent_id", "proxy_description", "content_type",
+                      "country_name", "city", "timestamp", "app_os", "content_duration"}
+
+
 def named(spark: SparkSession, source_dir: str) -> DataFrame:
-    return named_events(flattened_events(spark, source_dir))
+    fields = [f for f in EVENT_FIELDS if f[0] in NAMED_EVENT_INPUTS]
+    return named_events(flatten_events(spread(app_events(spark, source_dir)), fields))
 
 
 def mart(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -100,9 +100,13 @@ def flatten_events(records: DataFrame, fields: list[tuple[str, str]] | None = No
     fields = fields or EVENT_FIELDS
     payloads = payloads or PAYLOAD_COLUMNS
     outer = [c for c in records.columns if c not in payloads]
+    # Parsing and key lookup each run inside a one-row generator: predicates
+    # on flattened columns cannot be pushed below a generator, so the
+    # optimizer never copies the parse or the casts into a pushed-down filter
+    # (which would evaluate them twice per row).
     parsed = records.select(
         *[F.col(c) for c in records.columns],
-        *[parse_object(F.col(p)).alias(_PARSED.format(p)) for p in payloads],
+        F.inline(F.array(F.struct(*[parse_object(F.col(p)).alias(_PARSED.format(p)) for p in payloads]))),
     )
     # Two casts per payload read every candidate key path at once: one into
     # VARIANTs (presence: missing key is SQL NULL, JSON null is not) and one
@@ -111,10 +115,12 @@ def flatten_events(records: DataFrame, fields: list[tuple[str, str]] | None = No
     looked_up = parsed.select(
         *[F.col(c) for c in records.columns],
         *[F.col(_PARSED.format(p)) for p in payloads],
-        *[F.try_variant_get(F.col(_PARSED.format(p)), "$", presence_type).alias(_PRESENT.format(p))
-          for p in payloads],
-        *[F.try_variant_get(F.col(_PARSED.format(p)), "$", typed_type).alias(_TYPED.format(p))
-          for p in payloads],
+        F.inline(F.array(F.struct(
+            *[F.try_variant_get(F.col(_PARSED.format(p)), "$", presence_type).alias(_PRESENT.format(p))
+              for p in payloads],
+            *[F.try_variant_get(F.col(_PARSED.format(p)), "$", typed_type).alias(_TYPED.format(p))
+              for p in payloads],
+        ))),
     )
     out: list[Column] = []
     for name, data_type in fields:
