@@ -132,7 +132,8 @@ def flatten_events(records: DataFrame, fields: list[tuple[str, str]] | None = No
             top, *nested = [path for path in flattened_candidates(name) if path in accessors]
             raw = _field(F.col(_PRESENT.format(p)), accessors[top])
             present = raw.isNotNull() & ~is_object_value(raw)
-            chosen = F.when(present, _checked(raw, _field(F.col(_TYPED.format(p)), accessors[top]), data_type))
+            # Only read where ``present`` holds, so the top-level value needs no second check.
+            chosen = _checked(raw, _field(F.col(_TYPED.format(p)), accessors[top]), data_type)
             for path in nested:
                 raw_nested = _field(F.col(_PRESENT.format(p)), accessors[path])
                 typed_nested = (_field(F.col(_PRESENT.format(p)), accessors[path], data_type)
