@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewpulse.llm.decontamination import benchmark_passages
+from viewpulse.llm.mixing import mix_sources, words_taken
+from viewpulse.llm.quality import fit_neighbours, labelled_sample, score_texts
 from viewpulse.llm.sharding import shard_by_range
 from viewpulse.plans.pipeline import source_table
 
@@ -18,3 +21,23 @@ def size_balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     sharded = shard_by_range(records, key="text_key", size="size", record="doc_id")
     return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                           F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources by weight takes."""
+    sized, mixed = mix_sources(source_table(spark, source_dir, "documents"))
+    return words_taken(sized, mixed).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the documents is held out from the labels."""
+    documents = source_table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_neighbours(labelled_sample(documents, source_table(spark, source_dir, "labels"), "quality", ~held_out))
+    return score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def leaked_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold the text of a benchmark item, with the place and the similarity."""
+    return benchmark_passages(source_table(spark, source_dir, "documents"), source_table(spark, source_dir, "benchmark"))
