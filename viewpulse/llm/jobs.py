@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from viewpulse.llm.decontamination import benchmark_passages
 from viewpulse.llm.mixing import mix_sources, words_taken
+from viewpulse.llm.near_copies import link_near_copies
 from viewpulse.llm.quality import fit_neighbours, labelled_sample, score_texts
 from viewpulse.llm.sharding import shard_by_range
+from viewpulse.llm.vector_search import nearest_neighbours
 from viewpulse.plans.pipeline import source_table
 
 
@@ -41,3 +43,14 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def leaked_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold the text of a benchmark item, with the place and the similarity."""
     return benchmark_passages(source_table(spark, source_dir, "documents"), source_table(spark, source_dir, "benchmark"))
+
+
+def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's group of near copies: three-word shingles, at least 85 % in common."""
+    return link_near_copies(source_table(spark, source_dir, "documents"), width=3, percent=85)
+
+
+def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all others."""
+    vectors = source_table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
