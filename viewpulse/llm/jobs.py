@@ -10,6 +10,7 @@ from viewpulse.llm.mixing import mix_sources, words_taken
 from viewpulse.llm.near_copies import link_near_copies
 from viewpulse.llm.quality import fit_neighbours, labelled_sample, score_texts
 from viewpulse.llm.sharding import shard_by_range
+from viewpulse.llm.surrogates import replace_personal_data
 from viewpulse.llm.vector_search import nearest_neighbours
 from viewpulse.plans.pipeline import source_table
 
@@ -54,3 +55,8 @@ def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector among all others."""
     vectors = source_table(spark, source_dir, "embeddings").select("vec_id", "embedding")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def texts_without_personal_data(spark: SparkSession, source_dir: str, key: bytes = b"documents") -> DataFrame:
+    """Every document with surrogates for personal data and secrets."""
+    return replace_personal_data(source_table(spark, source_dir, "documents").select("doc_id", "text"), key)
