@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm.decontamination import benchmark_passages
+from viewpulse.llm.language_model import score_by_backoff
 from viewpulse.llm.mixing import mix_sources, words_taken
 from viewpulse.llm.near_copies import link_near_copies
 from viewpulse.llm.quality import fit_neighbours, labelled_sample, score_texts
@@ -60,3 +61,8 @@ def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def texts_without_personal_data(spark: SparkSession, source_dir: str, key: bytes = b"documents") -> DataFrame:
     """Every document with surrogates for personal data and secrets."""
     return replace_personal_data(source_table(spark, source_dir, "documents").select("doc_id", "text"), key)
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language-model score of every document; a fifth of the documents is held out from training."""
+    return score_by_backoff(source_table(spark, source_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
