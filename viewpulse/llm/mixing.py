@@ -142,7 +142,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     shards = max(1, -(-int(totals.sum()) // SHARD_SLOTS))
     slots = spark.range(shards).mapInArrow(
         partial(_slots, shards=shards, words=size, totals=totals, block_words=block_words, seed=seed), SLOT_SCHEMA)
-    mixed = slots.join(packed, ["source_no", "block"]).select("shard", "slot", "pass", "doc_id", "first_word", "words")
+    mixed = slots.hint("merge").join(packed, ["source_no", "block"]).select("shard", "slot", "pass", "doc_id", "first_word", "words")
     return sized, mixed
 
 
