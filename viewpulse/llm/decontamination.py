@@ -15,7 +15,7 @@ from viewpulse.llm.tables import BLANKS, stored
 
 WIDTH = 5
 SIMILARITY = 0.8
-RADIUS = 9
+RADIUS = 18
 BROADCAST_SHINGLES = 2_000_000
 
 
@@ -45,11 +45,16 @@ def simhash(words: Column) -> Column:
                            F.call_function("shiftleft", F.lit(1).cast("long"), bit))).otherwise(out))
 
 
-def _blocks(fingerprint: Column, radius: int) -> Column:
-    """The fingerprint in ``radius`` + 1 pieces, each with its number."""
+def _masks(radius: int) -> list[int]:
+    """The 64 bits in ``radius`` + 1 blocks."""
     edges = [64 * i // (radius + 1) for i in range(radius + 2)]
-    return F.array(*[F.struct(F.lit(i).alias("no"), F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("bits"))
-                     for i, (low, high) in enumerate(zip(edges, edges[1:]))])
+    masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+
+
+def _blocks(fingerprint: Column, radius: int) -> Column:
+    """Number and bits of each block of a fingerprint."""
+    return F.array(*[F.struct(F.lit(no).alias("no"), fingerprint.bitwiseAND(F.lit(mask)).alias("bits")) for no, mask in enumerate(_masks(radius))])
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY,
@@ -57,9 +62,12 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: int =
     """``doc_id, item_id, first_word, words, similarity`` of each document's best match with each item.
 
     Similarity is the weighted Jaccard index of the word shingles of an item and of a window of its
-    length; letter case is ignored.  Texts without words match nothing, an item or document of fewer
-    than ``width`` words is one shingle, and equal items all match.  Only ``doc_id``, ``text`` and
-    ``item_id`` are read.
+    length; letter case is ignored.  Texts without words match nothing, and equal items all match.  An
+    item of fewer than ``width`` words matches only documents of just those words.  Only ``doc_id``,
+    ``text`` and ``item_id`` are read.
+
+    At the limit of similarity about 10 of 64 bits differ (3 is their standard deviation), so ``radius``
+    leaves out hardly any window that is similar enough.
     """
     items = stored(benchmark.select("item_id", _words(F.col("text")).alias("item"))
                    .where(F.size("item") > 0).withColumn("length", F.size("item")), "benchmark-items")
@@ -82,9 +90,10 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: int =
     marked = windows.withColumn("print", simhash(F.col("passage"))).withColumn("block", F.explode(_blocks(F.col("print"), radius)))
     targets = (items.withColumn("item_print", simhash(F.col("item")))
                .withColumn("block", F.explode(_blocks(F.col("item_print"), radius))))
+    differing = F.col("print").bitwiseXOR(F.col("item_print"))
+    agreeing = F.filter(F.lit(_masks(radius)), lambda mask: differing.bitwiseAND(mask) == 0)
     near = (marked.join(targets, ["length", "block"])
-            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-            .dropDuplicates(["doc_id", "start", "length", "item_id"]))
+            .where((F.bit_count(differing) <= radius) & (F.get(agreeing, F.lit(0)) == F.get(F.lit(_masks(radius)), F.col("block.no")))))
     ours, theirs = _numbered(_shingles(F.col("passage"), width)), _numbered(_shingles(F.col("item"), width))
     compared = near.select("doc_id", "item_id", "start", "length", ours.alias("ours"), theirs.alias("theirs"))
     common = F.size(F.array_intersect("ours", "theirs"))

@@ -1,8 +1,9 @@
 """Split records into shards of nearly equal size by key ranges.
 
 A size-weighted sample of the keys gives the range boundaries.  Each boundary key also has a range of
-its own, so a key with very many records stands alone; ranges that are still too full are divided by
-a hash of the record.  Neighbouring ranges are then joined into shards by their exact sizes.
+its own, so a key with very many records stands alone.  Ranges that are still too full are divided: a
+single key's by a hash of the record, others by a hash of the key.  Neighbouring ranges are then joined
+into shards by their exact sizes.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from viewpulse.llm.tables import free_name, unit_interval
 
-RANGES = 512
+RANGES = 2048
 SAMPLES_PER_RANGE = 40
-PIECES = 16
-FULL = 1 / 16
+PIECES = 256
+FULL = 1 / 64
 
 
 def _range_of(key: Column, bounds: list[int]) -> Column:
@@ -35,35 +36,37 @@ def shard_by_range(frame: DataFrame, key: str, size: str, record: str, shards: i
     """``frame`` with ``shard`` (from 0) and ``slot`` (the record's place in its shard, gapless from 0).
 
     ``key`` is a long without nulls, ``size`` a positive long, ``record`` identifies the record and
-    breaks ties.  Records with the same key share a shard unless together they exceed ``FULL`` of
-    one or a boundary between shards falls among the pieces of such a large group.  Shards differ by
-    about the size of one range or of the largest record.  An empty frame stays empty; columns named
+    breaks ties.  Records with the same key share a shard unless together they fill more than ``FULL``
+    of one.  Shards differ by about that much or by the size of the largest record.  An empty frame stays empty; columns named
     ``shard`` or ``slot`` are replaced.
     """
     frame = frame.drop("shard", "slot")
-    spark = frame.sparkSession
-    span, piece, part, first = (free_name(frame, n) for n in ("key_range", "range_piece", "range_part", "first_slot"))
+    span, part, place = (free_name(frame, n) for n in ("key_range", "range_part", "range_place"))
     total = frame.agg(F.sum(size)).first()[0] or 0
     share = F.col(size) * (RANGES * SAMPLES_PER_RANGE / max(total, 1))
     cuts = [i / RANGES for i in range(1, RANGES)]
     sample = frame.where(unit_interval(F.col(record), F.lit("sample")) <= share)
     bounds = sorted(set(sample.agg(F.percentile_approx(key, cuts, 100 * RANGES)).first()[0] or []))
-    ranged = (frame.withColumn(span, _range_of(F.col(key), bounds))
-              .withColumn(piece, F.pmod(F.xxhash64(record), F.lit(PIECES)).cast("int")))
+    ranged = frame.withColumn(span, _range_of(F.col(key), bounds))
+    divided = F.when(F.col(span) % 2 == 1, F.xxhash64(record)).otherwise(F.xxhash64(key))
+    piece = F.pmod(divided, F.lit(PIECES)).cast("int")
 
-    filled = ranged.groupBy(span, piece).agg(F.sum(size).alias("bytes"), F.count("*").alias("records"))
-    whole = F.sum("bytes").over(Window.partitionBy(span)) <= F.lit(total * FULL / shards)
+    filled = ranged.groupBy(F.col(span).alias("span"), piece.alias("piece")).agg(F.sum(size).alias("bytes"), F.count("*").alias("records"))
+    whole = F.sum("bytes").over(Window.partitionBy("span")) <= F.lit(total * FULL / shards)
     parts = (filled.withColumn("whole", whole)
-             .groupBy(span, "whole", F.when(F.col("whole"), 0).otherwise(F.col(piece)).alias(part))
-             .agg(F.sum("bytes").alias("bytes"), F.sum("records").alias("records"), F.collect_list(piece).alias("pieces")))
-    in_order = Window.orderBy(span, part)
-    middle = F.sum("bytes").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    middle = F.coalesce(middle, F.lit(0)) + F.col("bytes") / 2
+             .groupBy("span", "whole", F.when(F.col("whole"), 0).otherwise(F.col("piece")).alias("part"))
+             .agg(F.sum("bytes").alias("bytes"), F.sum("records").alias("records")))
+    middle = F.sum("bytes").over(Window.orderBy("span", "part")) - F.col("bytes") / 2
     placed = parts.withColumn("shard", F.least(F.floor(middle * shards / F.lit(max(total, 1))), F.lit(shards - 1)).cast("int"))
-    before = F.sum("records").over(Window.partitionBy("shard").orderBy(span, part)) - F.col("records")
-    placed = placed.withColumn(first, before).select(span, part, "shard", first, F.explode("pieces").alias(piece))
+    before = F.sum("records").over(Window.partitionBy("shard").orderBy("span", "part")) - F.col("records")
+    places = (placed.withColumn("first", before).groupBy(F.col("span").alias(span), "whole")
+              .agg(F.map_from_entries(F.collect_list(F.struct("part", F.struct("shard", "first")))).alias(place))
+              .select(span, place, F.col("whole").alias(part)))
 
     within = Window.partitionBy(span, part).orderBy(key, record)
-    return (ranged.join(F.broadcast(placed), [span, piece])
-            .withColumn("slot", F.col(first) + F.row_number().over(within) - 1)
-            .drop(span, piece, first, part))
+    return (ranged.join(F.broadcast(places), span)
+            .withColumn(part, F.when(F.col(part), 0).otherwise(piece))
+            .withColumn(place, F.col(place)[F.col(part)])
+            .withColumn("shard", F.col(place)["shard"])
+            .withColumn("slot", F.col(place)["first"] + F.row_number().over(within) - 1)
+            .drop(span, place, part))
