@@ -97,7 +97,9 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: int =
     ours, theirs = _numbered(_shingles(F.col("passage"), width)), _numbered(_shingles(F.col("item"), width))
     compared = near.select("doc_id", "item_id", "start", "length", ours.alias("ours"), theirs.alias("theirs"))
     common = F.size(F.array_intersect("ours", "theirs"))
-    measured = compared.withColumn("similarity", common / (F.size("ours") + F.size("theirs") - common)).where(F.col("similarity") >= similarity)
+    # The generator keeps the comparison from moving into the join, which would repeat it for every pair of blocks.
+    likeness = F.explode(F.array(common / (F.size("ours") + F.size("theirs") - common)))
+    measured = compared.select("doc_id", "item_id", "start", "length", likeness.alias("similarity")).where(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "length"))
     return (measured.groupBy("doc_id", "item_id").agg(best.alias("best"))
             .select("doc_id", "item_id", (-F.col("best.before")).alias("first_word"), F.col("best.length").alias("words"), "best.similarity"))
