@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from viewpulse.llm.shingles import mix, text_chunks, word_hashes
 from viewpulse.llm.tables import stored
 
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 1_250_000
 CHUNK_TEXTS = 60_000
 PART_BYTES = 8 << 20
+KEY_BYTES = 6  # of a word's hash: of a billion words, about two thousand share one
+KEY_MASK = np.uint64((1 << 8 * KEY_BYTES) - 1)
 DISCOUNTED = 5
 STATISTIC_SHARE = 16
 END = np.uint64(1)
@@ -31,13 +33,15 @@ SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tok
 
 
 def _pack(values: np.ndarray, width: int) -> bytes:
-    """The lowest ``width`` bytes of whole numbers, place by place, so that leading zeros compress away."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    """The lowest ``width`` bytes of whole numbers, place by place, compressed; their number comes first."""
+    places = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return len(values).to_bytes(4, "little") + pa.compress(places, codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes, width: int) -> np.ndarray:
-    out = np.zeros((len(data) // width, 8), dtype=np.uint8)
-    out[:, :width] = np.frombuffer(data, dtype=np.uint8).reshape(width, -1).T
+    count = int.from_bytes(data[:4], "little")
+    out = np.zeros((count, 8), dtype=np.uint8)
+    out[:, :width] = np.frombuffer(pa.decompress(data[4:], count * width, codec="zstd", asbytes=True), dtype=np.uint8).reshape(width, -1).T
     return out.view("<u8").ravel()
 
 
@@ -61,7 +65,7 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank[order] = np.arange(len(order))
         number += 1
         held.clear()
-        return _batch([(0, number, [words[order].tobytes(), _pack(rank[place], 3), ids.tobytes(), _pack(lengths, 4), trained.tobytes()])])
+        return _batch([(0, number, [_pack(words[order], KEY_BYTES), _pack(rank[place], 3), ids.tobytes(), _pack(lengths, 4), trained.tobytes()])])
 
     for batch in batches:
         ids, trained = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
@@ -69,7 +73,7 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, first = word_hashes(data, bounds)
             texts = len(first) - 1
             tokens = np.full(len(words) + texts, END)
-            tokens[np.arange(len(words)) + np.repeat(np.arange(texts), np.diff(first))] = words
+            tokens[np.arange(len(words)) + np.repeat(np.arange(texts), np.diff(first))] = words & KEY_MASK
             held.append((tokens, ids[row:row + texts], np.diff(first) + 1, trained[row:row + texts]))
             if sum(len(h[0]) for h in held) >= CHUNK_TOKENS or sum(len(h[1]) for h in held) >= CHUNK_TEXTS - 4096:
                 yield chunk()
@@ -82,7 +86,7 @@ def _open(data: list[bytes]) -> tuple[np.ndarray, ...]:
 
     Each text ends with a token of its own, which also precedes the next text's first word.
     """
-    words, tokens, lengths = np.frombuffer(data[0], np.uint64), _unpack(data[1], 3).astype(np.int64), _unpack(data[3], 4).astype(np.int64)
+    words, tokens, lengths = _unpack(data[0], KEY_BYTES), _unpack(data[1], 3).astype(np.int64), _unpack(data[3], 4).astype(np.int64)
     before = np.append(np.flatnonzero(words == END)[:1], tokens[:-1])
     return words, tokens, before, np.frombuffer(data[2], np.int64), lengths, np.frombuffer(data[4], bool)
 
@@ -104,22 +108,25 @@ def _word_messages(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa
             rows = []
             for shift, keys, found in ((0, words, counts), (parts, pairs, times)):
                 order, edge = _by_part(mix(keys) % np.uint64(parts), parts)
-                rows += [(shift + p, chunk, [keys[order[a:b]].tobytes(), _pack(found[order[a:b]], 4)])
+                rows += [(shift + p, chunk, [_pack(keys[order[a:b]], KEY_BYTES), _pack(found[order[a:b]], 4)])
                          for p, (a, b) in enumerate(zip(edge, edge[1:])) if b > a]
             yield _batch(rows)
 
 
 def _count_words(parts: int) -> Callable[[pa.Table], pa.Table]:
-    """Total counts, sent back to each chunk; statistics of them in rows of chunk -1."""
+    """Total counts and numbers of the words, the most frequent ones lowest, for each chunk; statistics in rows of chunk -1."""
     def count(table: pa.Table) -> pa.Table:
         part, data = table["part"][0].as_py(), table["data"].to_pylist()
-        keys = [np.frombuffer(d[0], np.uint64) for d in data]
+        keys = [_unpack(d[0], KEY_BYTES) for d in data]
         _, place = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(place, weights=np.concatenate([_unpack(d[1], 4) for d in data])).astype(np.int64)
         if part >= parts:
             return pa.Table.from_batches([_batch([(part, -1, [np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3).tobytes()])])])
         edges = np.cumsum([0, *map(len, keys)])
-        rows = [(part, chunk, [_pack(totals[place[a:b]], 6)]) for chunk, a, b in zip(table["chunk"].to_pylist(), edges, edges[1:])]
+        number = np.empty(len(totals), dtype=np.int64)
+        number[np.argsort(-totals, kind="stable")] = np.arange(len(totals)) * parts + part
+        rows = [(part, chunk, [_pack(totals[place[a:b]], 6), _pack(number[place[a:b]], 6)])
+                for chunk, a, b in zip(table["chunk"].to_pylist(), edges, edges[1:])]
         return pa.Table.from_batches([_batch([*rows, (part, -1, [np.array([totals.sum(), (totals > 0).sum()]).tobytes()])])])
 
     return count
@@ -145,8 +152,9 @@ def _pair_messages(parts: int, learnt_tokens: int, vocabulary: int) -> Callable[
         chunk = chunks["chunk"][0].as_py()
         words, tokens, before, ids, lengths, trained = _open(chunks["data"][0].as_py())
         counts = counts.sort_by("part")
-        known = np.empty(len(words), dtype=np.int64)
-        known[_by_part(mix(words) % np.uint64(parts), parts)[0]] = np.concatenate([_unpack(d[0], 6) for d in counts["data"].to_pylist()])
+        known, number = np.empty((2, len(words)), dtype=np.int64)
+        place, answers = _by_part(mix(words) % np.uint64(parts), parts)[0], counts["data"].to_pylist()
+        known[place], number[place] = (np.concatenate([_unpack(d[i], 6) for d in answers]) for i in (0, 1))
         begin = np.cumsum(lengths) - lengths
         base = np.add.reduceat(np.log10(_unigram(known, learnt_tokens, vocabulary))[tokens], begin)
         seen = np.add.reduceat((known > 0)[tokens].astype(np.int64), begin)
@@ -163,7 +171,7 @@ def _pair_messages(parts: int, learnt_tokens: int, vocabulary: int) -> Callable[
                 chosen = order[a:b]
                 heads, followers = np.unique(first[chosen], return_counts=True)
                 inside = np.repeat(start[chosen] - (np.cumsum(times[chosen]) - times[chosen]), times[chosen]) + np.arange(times[chosen].sum())
-                rows.append((part, chunk, [words[heads].tobytes(), _pack(followers, 4), _pack(known[heads], 6), _pack(mix(words[second[chosen]]), 5),
+                rows.append((part, chunk, [_pack(number[heads], 6), _pack(followers, 4), _pack(known[heads], 6), _pack(number[second[chosen]], 6),
                                            _pack(known[second[chosen]], 6), _pack(learnt[chosen], 4), _pack(times[chosen], 4), _pack(text[inside], 2)]))
         return pa.Table.from_batches([_batch(rows)])
 
@@ -192,8 +200,8 @@ def backoff(head: np.ndarray, count: np.ndarray, head_count: np.ndarray, lower:
 def _pair_fields(data: list[bytes]) -> tuple[np.ndarray, ...]:
     """First word, its count, second word, its count and times learnt, for each pair of a message."""
     followers = _unpack(data[1], 4).astype(np.int64)
-    return (np.repeat(np.frombuffer(data[0], np.uint64), followers), np.repeat(_unpack(data[2], 6), followers),
-            _unpack(data[3], 5), _unpack(data[4], 6), _unpack(data[5], 4))
+    return (np.repeat(_unpack(data[0], 6), followers), np.repeat(_unpack(data[2], 6), followers),
+            _unpack(data[3], 6), _unpack(data[4], 6), _unpack(data[5], 4))
 
 
 def _score_pairs(discounts: np.ndarray, learnt_tokens: int, vocabulary: int) -> Callable[[pa.Table], pa.Table]:
