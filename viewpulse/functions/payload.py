@@ -11,22 +11,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+END_MARK = "end of payload"
+
+
+def _whole_value(text: Column) -> Column:
+    """The text as a VARIANT when it is exactly one JSON value, else NULL.
+
+    The parser stops after the first value.  Putting the text into an array before a mark shows
+    whether it holds anything else.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    ended = F.try_variant_get(framed, "$[1]", "string") == END_MARK
+    return F.when(ended, F.try_variant_get(framed, "$[0]", "variant"))
+
 
 def parse_object(text: Column) -> Column:
     """The payload as a VARIANT when it is valid JSON holding an object, else NULL."""
-    parsed = F.try_parse_json(text)
-    return F.when(text.rlike(r"^\s*\{") & parsed.isNotNull(), parsed)
+    return F.when(text.rlike(r"^\s*\{"), _whole_value(text))
 
 
 def parse_array(text: Column) -> Column:
     """The text as a VARIANT when it is exactly one JSON array, else NULL."""
-    parsed = F.try_parse_json(text)
-    return F.when(text.rlike(r"^\s*\[") & text.rlike(r"\]\s*$") & parsed.isNotNull(), parsed)
-
-
-def is_malformed(text: Column) -> Column:
-    """True when the text is present but is not a JSON object."""
-    return text.isNotNull() & parse_object(text).isNull()
+    return F.when(text.rlike(r"^\s*\["), _whole_value(text))
 
 
 def _path(*keys: str) -> str:
@@ -50,25 +56,6 @@ def is_number_value(value: Column) -> Column:
     return kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | F.startswith(kind, F.lit("DECIMAL"))
 
 
-def variant_as(value: Column, data_type: str) -> Column:
-    """A VARIANT value as ``data_type``, by the same rules as :func:`typed_value`."""
-    if data_type == "string":
-        return F.try_variant_get(value, "$", "string")
-    return F.when(is_number_value(value), F.try_variant_get(value, "$", data_type))
-
-
-def typed_value(payload: Column, keys: tuple[str, ...], data_type: str) -> Column:
-    """The value at ``keys`` as ``data_type``.
-
-    Text columns take strings as they are and other JSON values in their JSON
-    spelling; numeric columns take JSON numbers only.  JSON null gives NULL.
-    """
-    if data_type == "string":
-        return F.try_variant_get(payload, _path(*keys), "string")
-    raw = get_raw(payload, *keys)
-    return F.when(is_number_value(raw), F.try_variant_get(payload, _path(*keys), data_type))
-
-
 def flattened_candidates(name: str) -> list[tuple[str, ...]]:
     """Key paths that flatten to column ``name``.
 
@@ -80,23 +67,3 @@ def flattened_candidates(name: str) -> list[tuple[str, ...]]:
         if ch == "_" and 0 < i < len(name) - 1:
             paths.append((name[:i], name[i + 1:]))
     return paths
-
-
-def flattened_field(payload: Column, name: str, data_type: str) -> tuple[Column, Column]:
-    """(present, value) of flattened column ``name`` in one parsed payload.
-
-    A top-level key counts unless its value is an object (objects are
-    flattened into ``key_sub`` columns instead); a nested key counts when
-    its parent is an object holding it.  Where several paths give the same
-    name, a nested path wins over the top-level key.
-    """
-    top, *nested = flattened_candidates(name)
-    top_raw = get_raw(payload, *top)
-    top_present = top_raw.isNotNull() & ~is_object_value(top_raw)
-    present = top_present
-    value = F.when(top_present, typed_value(payload, top, data_type))
-    for path in nested:
-        nested_present = get_raw(payload, *path).isNotNull()
-        present = present | nested_present
-        value = F.when(nested_present, typed_value(payload, path, data_type)).otherwise(value)
-    return present, value

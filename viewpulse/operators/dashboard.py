@@ -67,13 +67,14 @@ def summary_kpis_approx(rows: DataFrame, lg_entries: int = SKETCH_LG_ENTRIES) ->
 
     Theta sketches count exactly while the distinct count is below
     ``2**lg_entries`` and estimate within about ``3/sqrt(2**lg_entries)``
-    beyond it.  Sketches merge map-side, so no distinct values shuffle.
+    beyond it.  Sketches merge map-side, so no distinct values shuffle.  They ignore
+    empty text, hence the mark before each value.
     """
     return rows.agg(
         F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("total_views"),
-        F.theta_sketch_estimate(F.theta_sketch_agg("content_id", lg_entries)).cast("bigint").alias("unique_content"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), "content_id"), lg_entries)).cast("bigint").alias("unique_content"),
         F.avg("avg_duration_seconds").alias("avg_duration"),
-        F.theta_sketch_estimate(F.theta_sketch_agg("talent_name", lg_entries)).cast("bigint").alias("unique_talent"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), "talent_name"), lg_entries)).cast("bigint").alias("unique_talent"),
     )
 
 
@@ -92,7 +93,7 @@ def talent_content_count_approx(rows: DataFrame, lg_entries: int = SKETCH_LG_ENT
     eligible = rows.where(known("talent_name") & (F.col("views") > 0))
     return eligible.groupBy("talent_name").agg(
         F.sum("views").cast("bigint").alias("total_views"),
-        F.theta_sketch_estimate(F.theta_sketch_agg("content_id", lg_entries)).cast("bigint")
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), "content_id"), lg_entries)).cast("bigint")
         .alias("content_count_approx"),
     )
 

@@ -24,14 +24,14 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a committed table lives at ``path``."""
+    """True when a table with committed files lives at ``path``, whether or not writers leave success markers."""
     fs, hadoop_path = _fs_and_path(spark, path)
-    return bool(fs.exists(hadoop_path.suffix("/_SUCCESS")))
+    return bool(fs.exists(hadoop_path)) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(hadoop_path))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the table at ``path``."""
-    return spark.read.parquet(path)
+    """Read the table at ``path``, with the columns of all its files."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
 
 
 def write_table(frame: DataFrame, path: str, mode: str = "append") -> None:
