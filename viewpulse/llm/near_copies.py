@@ -25,8 +25,8 @@ from viewpulse.llm.tables import stored
 DEPTH = 4
 NEIGHBOURS = 3
 MISSED = 1e-5
-TILE_SHINGLES = 1 << 20
-TILE_SETS = 1500
+TILE_SHINGLES = 1 << 19
+TILE_SETS = 750
 
 
 def _binary(rows: np.ndarray) -> pa.Array:

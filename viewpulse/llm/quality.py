@@ -22,6 +22,7 @@ from viewpulse.llm.shingles import text_chunks, word_hashes
 SAMPLE = 4000
 DIMENSIONS = 48
 NEIGHBOURS = 15
+CHUNK_TEXTS = 512
 
 _KINDS = 40
 _PAIRS = _KINDS * _KINDS
@@ -88,7 +89,7 @@ class NeighbourModel:
 
 def _frequency_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, data, bounds in text_chunks(batch.column(0)):
+        for row, data, bounds in text_chunks(batch.column(0), CHUNK_TEXTS):
             found = term_frequencies(data, bounds).astype(np.float16)
             yield pa.RecordBatch.from_arrays([batch.column(1).slice(row, len(found)), pa.array([r.tobytes() for r in found], pa.binary())],
                                              names=["label", "frequencies"])
@@ -114,7 +115,7 @@ def fit_neighbours(labelled: DataFrame, text: str = "text", label: str = "label"
 
 def _scores(batches: Iterator[pa.RecordBatch], model: NeighbourModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, data, bounds in text_chunks(batch.column(0)):
+        for row, data, bounds in text_chunks(batch.column(0), CHUNK_TEXTS):
             scores = model.score(term_frequencies(data, bounds))
             kept = [c.slice(row, len(scores)) for c in batch.columns[1:]]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(scores)], names=[*batch.schema.names[1:], "score"])

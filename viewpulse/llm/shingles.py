@@ -115,8 +115,9 @@ def signatures(hashes: np.ndarray, first: np.ndarray, count: int, seed: int = 1)
     return out
 
 
-def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Slices of a string column as ``(first row, bytes, bounds)``, each of about a megabyte or one text.
+def text_chunks(column: pa.Array, texts: int = CHUNK_TEXTS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Slices of a string column as ``(first row, bytes, bounds)``, each of about a megabyte or one text,
+    and at most ``texts`` texts.
 
     Null texts count as empty.
     """
@@ -130,6 +131,6 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     row = 0
     while row < len(column):
         upto = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1
-        upto = min(max(upto, row + 1), row + CHUNK_TEXTS - 1, len(column))
+        upto = min(max(upto, row + 1), row + texts, len(column))
         yield row, data[offsets[row]:offsets[upto]], offsets[row:upto + 1] - offsets[row]
         row = upto
