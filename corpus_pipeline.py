@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewpulse.llm.decontamination import benchmark_passages
 from viewpulse.llm.mixing import mix_sources, mixed_documents
 from viewpulse.llm.near_copies import link_near_copies
-from viewpulse.llm.quality import fit_neighbours, labelled_sample, score_texts
+from viewpulse.llm.quality import fit_neighbours, labelled_sample, score_column
 from viewpulse.llm.sharding import shard_by_range
 from viewpulse.llm.tables import free_name, stored
 from viewpulse.plans.pipeline import source_table
@@ -21,7 +21,7 @@ from viewpulse.plans.pipeline import source_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose nearest labelled texts are mostly of low quality."""
     model = fit_neighbours(labelled_sample(docs, source_table(spark, sf_dir, "labels"), "quality", F.lit(True)))
-    return score_texts(docs, model, keep=tuple(docs.columns)).where("score >= 0.5").select(*docs.columns)
+    return docs.where(score_column(model) >= 0.5)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

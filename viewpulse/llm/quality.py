@@ -131,6 +131,15 @@ def score_texts(frame: DataFrame, model: NeighbourModel, text: str = "text", kee
     return chosen.mapInArrow(partial(_scores, model=model), f"{schema}, score double")
 
 
+def score_column(model: NeighbourModel, text: str = "text") -> Column:
+    """As :func:`score_texts`, as an expression: only the text and its score travel, not the rest of the row."""
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [model.score(term_frequencies(data, bounds)) for _, data, bounds in text_chunks(texts, CHUNK_TEXTS)]
+        return pa.array(np.concatenate(parts) if parts else np.zeros(0))
+
+    return F.arrow_udf(score, "double")(F.col(text))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column, most: int = SAMPLE) -> DataFrame:
     """Texts and labels of ``most`` labelled documents, chosen by a hash of their id."""
     chosen = (labels.where(F.col(label).isNotNull() & usable).select("doc_id", F.col(label).alias("label"))
