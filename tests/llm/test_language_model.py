@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import WORDS, with_odd_rows
-from viewpulse.llm.language_model import DISCOUNTED, backoff, good_turing, score_by_backoff
+from viewpulse.llm import language_model
+from viewpulse.llm.language_model import DISCOUNTED, backoff_weights, good_turing, score_by_backoff, seen_probability
 
 
 def tokens(text: str | None) -> list[str]:
@@ -21,9 +22,10 @@ def tokens(text: str | None) -> list[str]:
 
 
 def test_probabilities_of_a_head_sum_to_one():
-    lower = np.array([0.4, 0.3, 0.2, 0.1])
-    discounts = good_turing(np.array([0, 100, 40, 20, 12, 8, 5, 50]))
-    got = backoff(np.zeros(4, int), np.array([3, 0, 1, 0]), np.full(4, 4), lower, discounts)
+    lower, count = np.array([0.4, 0.3, 0.2, 0.1]), np.array([3, 0, 1, 0])
+    direct = seen_probability(count, np.full(4, 4), good_turing(np.array([0, 100, 40, 20, 12, 8, 5, 50])))
+    weight = backoff_weights(direct.sum(), lower[count > 0].sum())
+    got = np.where(count > 0, direct, weight * lower)
     assert got.sum() == pytest.approx(1) and (got > 0).all()
 
 
@@ -33,28 +35,36 @@ def test_discounts_take_something_off():
         assert len(discounts) == DISCOUNTED + 2 and ((discounts[1:-1] > 0) & (discounts[1:-1] < 1)).all() and discounts[-1] == 1
 
 
-def test_scores_equal_plain_python(spark):
+@pytest.mark.parametrize("part_bytes", [language_model.PART_BYTES, 50_000])
+def test_scores_equal_plain_python(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(language_model, "PART_BYTES", part_bytes)
     rng = random.Random(1)
-    rows = with_odd_rows([" ".join(rng.choices(WORDS, weights=range(1, len(WORDS) + 1), k=rng.randrange(1, 60))) for _ in range(300)])
+    rows = with_odd_rows([" ".join(rng.choice(WORDS) + str(rng.randrange(3)) for _ in range(rng.randrange(1, 60))) for _ in range(300)])
     frame = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, chunk string")
     got = {r["doc_id"]: r for r in score_by_backoff(frame, F.col("doc_id") % 5 == 1).collect()}
+
     learnt = [tokens(t) for i, t in rows if i % 5 != 1]
     words = Counter(w for t in learnt for w in t)
+    pairs = Counter(p for t in learnt for p in zip(["</s>", *t], t))
     total, vocabulary = sum(words.values()), len(words)
+    discounts = good_turing(np.array([sum(c == r for c in pairs.values()) for r in range(DISCOUNTED + 2)]))
     unigram = lambda w: (words[w] + 0.5) / (total + 0.5 * (vocabulary + 1))
-    pairs = Counter(p for t in learnt for p in zip(["</s>", *t], t))
+    direct = {(h, w): discounts[min(c, DISCOUNTED + 1)] * c / (words[h] + 0.5) for (h, w), c in pairs.items()}
     followers = defaultdict(list)
     for head, word in pairs:
         followers[head].append(word)
+
+    def probability(head: str, word: str) -> float:
+        if (head, word) in direct:
+            return direct[head, word]
+        return unigram(word) * (1 - sum(direct[head, w] for w in followers[head])) / (1 - sum(unigram(w) for w in followers[head]))
+
+    assert set(got) == {i for i, _ in rows}
     for i, text in rows:
         said = tokens(text)
         assert (got[i]["held_out"], got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (i % 5 == 1, len(said), sum(w in words for w in said), total)
         assert got[i]["base_score"] == pytest.approx(sum(math.log10(unigram(w)) for w in said), rel=1e-9)
-    # The discounts depend on the corpus statistics, so each head is checked for its sum instead of each value.
-    score = lambda text_pairs: None
-    short = [r for r in got.values() if r["n_tokens"] == 1]
-    assert len({round(r["score"], 12) for r in short}) == 1 and all(r["score"] < 0 for r in got.values())
-    assert set(got) == {i for i, _ in rows}
+        assert got[i]["score"] == pytest.approx(sum(math.log10(probability(h, w)) for h, w in zip(["</s>", *said], said)), rel=1e-9)
 
 
 def test_word_order_helps_on_held_out_texts(spark):

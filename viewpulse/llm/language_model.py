@@ -1,9 +1,10 @@
 """Score texts by a bigram language model with Katz backoff.
 
 Texts are held as chunks of about a million tokens, each with its own numbering of words, so that what
-moves between tasks is one entry for each distinct word or word pair of a chunk.  Word counts come first;
-the pairs then meet in a table partitioned by the preceding word, where their counts are discounted, the
-backoff weights are normalised exactly, and every pair of every text is scored.
+moves between tasks is one entry for each distinct word or word pair of a chunk.  Words and pairs are
+counted in tables partitioned by their hash, so a frequent word is no larger a task than a rare one.  With
+the counts back, each chunk scores the pairs that training has seen and adds up what they take from each
+preceding word; those sums meet once more to give the exact backoff weights of the pairs never seen.
 """
 
 from __future__ import annotations
@@ -23,10 +24,9 @@ from viewpulse.llm.tables import stored
 CHUNK_TOKENS = 1_250_000
 CHUNK_TEXTS = 60_000
 PART_BYTES = 8 << 20
-KEY_BYTES = 6  # of a word's hash: of a billion words, about two thousand share one
+KEY_BYTES = 6  # of a hash: of a billion words or pairs, a few thousand share one
 KEY_MASK = np.uint64((1 << 8 * KEY_BYTES) - 1)
 DISCOUNTED = 5
-STATISTIC_SHARE = 16
 END = np.uint64(1)
 ROWS = "part int, chunk long, data array<binary>"
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
@@ -91,43 +91,52 @@ def _open(data: list[bytes]) -> tuple[np.ndarray, ...]:
     return words, tokens, before, np.frombuffer(data[2], np.int64), lengths, np.frombuffer(data[4], bool)
 
 
-def _by_part(part: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(part, kind="stable")
-    return order, np.searchsorted(part[order], np.arange(parts + 1))
+def _pairs(words: np.ndarray, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First and second word and key of a chunk's distinct word pairs, and each token's pair."""
+    pair, place = np.unique(before * len(words) + tokens, return_inverse=True)
+    first, second = pair // len(words), pair % len(words)
+    return first, second, mix(mix(words[first]) + words[second]) & KEY_MASK, place
 
 
-def _word_messages(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """A chunk's word counts for each part; in further parts, counts of a fixed share of all word pairs."""
+def _spans(keys: np.ndarray, parts: int) -> Iterator[tuple[int, int, int]]:
+    """Parts that ascending keys fall into, with the first and the last place (exclusive) of each."""
+    half = np.uint64(4 * KEY_BYTES)
+    found, begin = np.unique(((keys >> half) * np.uint64(parts)) >> half, return_index=True)
+    return zip(found.tolist(), begin.tolist(), [*begin[1:].tolist(), len(keys)])
+
+
+def _count_messages(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """A chunk's training counts of words for each part, and those of word pairs for as many further parts."""
     for batch in batches:
         for chunk, data in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             words, tokens, before, _, lengths, trained = _open(data)
             learnt = np.repeat(trained, lengths)
-            counts = np.bincount(tokens[learnt], minlength=len(words))
-            pairs = mix(words[before[learnt]] * np.uint64(3) + words[tokens[learnt]])
-            pairs, times = np.unique(pairs[pairs % np.uint64(STATISTIC_SHARE) == 0], return_counts=True)
+            _, _, pairs, place = _pairs(words, tokens, before)
             rows = []
-            for shift, keys, found in ((0, words, counts), (parts, pairs, times)):
-                order, edge = _by_part(mix(keys) % np.uint64(parts), parts)
-                rows += [(shift + p, chunk, [_pack(keys[order[a:b]], KEY_BYTES), _pack(found[order[a:b]], 4)])
-                         for p, (a, b) in enumerate(zip(edge, edge[1:])) if b > a]
+            for shift, keys, said in ((0, words, tokens), (parts, pairs, place)):
+                order = np.argsort(keys, kind="stable")
+                keys, counts = keys[order], np.bincount(said[learnt], minlength=len(keys))[order]
+                rows += [(shift + part, chunk, [_pack(keys[a:b], KEY_BYTES), _pack(counts[a:b], 4)]) for part, a, b in _spans(keys, parts)]
             yield _batch(rows)
 
 
-def _count_words(parts: int) -> Callable[[pa.Table], pa.Table]:
-    """Total counts and numbers of the words, the most frequent ones lowest, for each chunk; statistics in rows of chunk -1."""
+def _total_counts(parts: int) -> Callable[[pa.Table], pa.Table]:
+    """Total counts of a part's words or pairs, for each chunk that has them; statistics in a row of chunk -1.
+
+    The lowest bit of an answer tells one chunk for each word or pair that it speaks for it.
+    """
     def count(table: pa.Table) -> pa.Table:
+        table = table.sort_by("chunk")
         part, data = table["part"][0].as_py(), table["data"].to_pylist()
         keys = [_unpack(d[0], KEY_BYTES) for d in data]
-        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         totals = np.bincount(place, weights=np.concatenate([_unpack(d[1], 4) for d in data])).astype(np.int64)
-        if part >= parts:
-            return pa.Table.from_batches([_batch([(part, -1, [np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3).tobytes()])])])
+        answers = 2 * totals[place]
+        answers[first] += 1
         edges = np.cumsum([0, *map(len, keys)])
-        number = np.empty(len(totals), dtype=np.int64)
-        number[np.argsort(-totals, kind="stable")] = np.arange(len(totals)) * parts + part
-        rows = [(part, chunk, [_pack(totals[place[a:b]], 6), _pack(number[place[a:b]], 6)])
-                for chunk, a, b in zip(table["chunk"].to_pylist(), edges, edges[1:])]
-        return pa.Table.from_batches([_batch([*rows, (part, -1, [np.array([totals.sum(), (totals > 0).sum()]).tobytes()])])])
+        rows = [(part, chunk, [_pack(answers[a:b], 6)]) for chunk, a, b in zip(table["chunk"].to_pylist(), edges, edges[1:])]
+        about = np.array([totals.sum(), (totals > 0).sum()]) if part < parts else np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+        return pa.Table.from_batches([_batch([*rows, (part, -1, [about.astype(np.int64).tobytes()])])])
 
     return count
 
@@ -146,94 +155,88 @@ def good_turing(found: np.ndarray) -> np.ndarray:
     return out
 
 
-def _pair_messages(parts: int, learnt_tokens: int, vocabulary: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A chunk's word pairs for each part, and a row that says what is known of its texts by then."""
-    def send(chunks: pa.Table, counts: pa.Table) -> pa.Table:
-        chunk = chunks["chunk"][0].as_py()
-        words, tokens, before, ids, lengths, trained = _open(chunks["data"][0].as_py())
-        counts = counts.sort_by("part")
-        known, number = np.empty((2, len(words)), dtype=np.int64)
-        place, answers = _by_part(mix(words) % np.uint64(parts), parts)[0], counts["data"].to_pylist()
-        known[place], number[place] = (np.concatenate([_unpack(d[i], 6) for d in answers]) for i in (0, 1))
-        begin = np.cumsum(lengths) - lengths
-        base = np.add.reduceat(np.log10(_unigram(known, learnt_tokens, vocabulary))[tokens], begin)
-        seen = np.add.reduceat((known > 0)[tokens].astype(np.int64), begin)
-        rows = [(chunk % parts, chunk, [ids.tobytes(), lengths.tobytes(), seen.tobytes(), base.tobytes(), trained.tobytes()])]
-
-        pair, place, times = np.unique(before * len(words) + tokens, return_inverse=True, return_counts=True)
-        learnt = np.bincount(place[np.repeat(trained, lengths)], minlength=len(pair))
-        text = np.repeat(np.arange(len(ids)), lengths)[np.argsort(place, kind="stable")]
-        first, second = pair // len(words), pair % len(words)
-        order, edge = _by_part(mix(words[first]) % np.uint64(parts), parts)
-        start = np.cumsum(times) - times
-        for part, (a, b) in enumerate(zip(edge, edge[1:])):
-            if b > a:
-                chosen = order[a:b]
-                heads, followers = np.unique(first[chosen], return_counts=True)
-                inside = np.repeat(start[chosen] - (np.cumsum(times[chosen]) - times[chosen]), times[chosen]) + np.arange(times[chosen].sum())
-                rows.append((part, chunk, [_pack(number[heads], 6), _pack(followers, 4), _pack(known[heads], 6), _pack(number[second[chosen]], 6),
-                                           _pack(known[second[chosen]], 6), _pack(learnt[chosen], 4), _pack(times[chosen], 4), _pack(text[inside], 2)]))
-        return pa.Table.from_batches([_batch(rows)])
-
-    return send
-
-
 def _unigram(count: np.ndarray, learnt_tokens: int, vocabulary: int) -> np.ndarray:
     """Word probability with half a count added, one unknown word included."""
     return (count + 0.5) / (learnt_tokens + 0.5 * (vocabulary + 1))
 
 
-def backoff(head: np.ndarray, count: np.ndarray, head_count: np.ndarray, lower: np.ndarray, discounts: np.ndarray) -> np.ndarray:
-    """Probabilities of distinct word pairs, all pairs of each head that occur in training among them.
+def seen_probability(count: np.ndarray, head_count: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    """Discounted relative frequency of pairs; half a count of each preceding word is always left for the unseen."""
+    return discounts[np.minimum(count, DISCOUNTED + 1)] * count / (head_count + 0.5)
 
-    Seen pairs have discounted relative frequencies, where half a count is always left for the
-    unseen; the rest of each head's probability goes to the unseen in proportion to ``lower``.
+
+def _score_seen(parts: int, learnt_tokens: int, vocabulary: int, discounts: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The texts of a chunk, scored but for backoff weights, and for each part what those need.
+
+    That is, for the chunk's preceding words: the probabilities of seen pairs and of their second words
+    added up, over the pairs that this chunk speaks for, and which texts ask how often for the weight.
     """
-    seen = count > 0
-    direct = discounts[np.minimum(count, DISCOUNTED + 1)] * count / (head_count + 0.5)
-    heads = int(head.max()) + 1
-    left = 1 - np.bincount(head[seen], direct[seen], heads)
-    free = 1 - np.bincount(head[seen], lower[seen], heads)
-    return np.where(seen, direct, (left / free)[head] * lower)
-
-
-def _pair_fields(data: list[bytes]) -> tuple[np.ndarray, ...]:
-    """First word, its count, second word, its count and times learnt, for each pair of a message."""
-    followers = _unpack(data[1], 4).astype(np.int64)
-    return (np.repeat(_unpack(data[0], 6), followers), np.repeat(_unpack(data[2], 6), followers),
-            _unpack(data[3], 6), _unpack(data[4], 6), _unpack(data[5], 4))
-
-
-def _score_pairs(discounts: np.ndarray, learnt_tokens: int, vocabulary: int) -> Callable[[pa.Table], pa.Table]:
-    def score(table: pa.Table) -> pa.Table:
-        rows = list(zip(table["part"].to_pylist(), table["chunk"].to_pylist(), table["data"].to_pylist()))
-        about, sent = [r for r in rows if len(r[2]) == 5], [r for r in rows if len(r[2]) == 8]
-        if sent:
-            head, head_count, second, second_count, learnt = (np.concatenate(f) for f in zip(*[_pair_fields(d) for _, _, d in sent]))
-            _, first, place = np.unique(mix(head) + second * np.uint64(0x9E3779B97F4A7C15), return_index=True, return_inverse=True)
-            count = np.bincount(place, weights=learnt).astype(np.int64)
-            _, heads = np.unique(head[first], return_inverse=True)
-            lower = _unigram(second_count[first].astype(np.int64), learnt_tokens, vocabulary)
-            logs = np.log10(backoff(heads, count, head_count[first].astype(np.int64), lower, discounts))[place]
-            at = 0
-            for part, chunk, d in sent:
-                times = _unpack(d[6], 4).astype(np.int64)
-                about.append((part, chunk, [np.bincount(_unpack(d[7], 2).astype(np.int64), np.repeat(logs[at:at + len(times)], times)).tobytes()]))
-                at += len(times)
-        return pa.Table.from_batches([_batch(about)])
+    def score(chunks: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = chunks["chunk"][0].as_py()
+        words, tokens, before, ids, lengths, trained = _open(chunks["data"][0].as_py())
+        first, second, keys, place = _pairs(words, tokens, before)
+        told = np.concatenate([_unpack(d[0], 6) for d in answers.sort_by("part")["data"].to_pylist()]).astype(np.int64)
+        known, count = np.empty(len(words), np.int64), np.empty(len(keys), np.int64)
+        order = np.argsort(words, kind="stable")
+        known[order], count[np.argsort(keys, kind="stable")] = told[:len(words)] >> 1, told[len(words):]
+        speaks, count = (count & 1 == 1) & (count > 1), count >> 1
+
+        lower, begin = _unigram(known, learnt_tokens, vocabulary), np.cumsum(lengths) - lengths
+        direct = seen_probability(count, known[first], discounts)
+        logs = np.log10(np.where(count > 0, direct, lower[second]))
+        texts = [ids.tobytes(), lengths.tobytes(), np.add.reduceat((known > 0)[tokens].astype(np.int64), begin).tobytes(),
+                 np.add.reduceat(np.log10(lower)[tokens], begin).tobytes(), trained.tobytes(), np.add.reduceat(logs[place], begin).tobytes()]
+        rows = [(chunk % parts, chunk, texts)]
+
+        unseen = np.flatnonzero(count[place] == 0)
+        needed = np.bincount(first[speaks], minlength=len(words)) + np.bincount(before[unseen], minlength=len(words)) > 0
+        heads = order[needed[order]]
+        at = np.empty(len(words), np.int64)
+        at[heads] = np.arange(len(heads))
+        taken = np.stack([np.bincount(first[speaks], p[speaks], len(words))[heads] for p in (direct, lower[second])])
+        text = np.repeat(np.arange(len(ids)), lengths)[unseen]
+        asked, often = np.unique(at[before[unseen]] * len(ids) + text, return_counts=True)
+        asked, text = asked // len(ids), asked % len(ids)
+        for part, a, b in _spans(words[heads], parts):
+            low, high = np.searchsorted(asked, [a, b])
+            rows.append((part, chunk, [_pack(words[heads[a:b]], KEY_BYTES), taken[:, a:b].tobytes(), _pack(asked[low:high] - a, 4),
+                                       _pack(text[low:high], 2), _pack(often[low:high], 4)]))
+        return pa.Table.from_batches([_batch(rows)])
 
     return score
 
 
+def backoff_weights(seen: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """What seen pairs leave of a preceding word's probability, for each part of the unseen words' own probability."""
+    return (1 - seen) / (1 - lower)
+
+
+def _weigh_unseen(table: pa.Table) -> pa.Table:
+    """For each text, the logarithms of the backoff weights that it asks for, added up."""
+    rows = list(zip(table["part"].to_pylist(), table["chunk"].to_pylist(), table["data"].to_pylist()))
+    out, sent = [r for r in rows if len(r[2]) == 6], sorted((r for r in rows if len(r[2]) == 5), key=lambda r: r[1])
+    if sent:
+        _, place = np.unique(np.concatenate([_unpack(d[0], KEY_BYTES) for _, _, d in sent]), return_inverse=True)
+        taken = np.concatenate([np.frombuffer(d[1]).reshape(2, -1) for _, _, d in sent], axis=1)
+        weights = np.log10(backoff_weights(*(np.bincount(place, t) for t in taken)))[place]
+        at = 0
+        for part, chunk, (_, sums, asked, text, often) in sent:
+            asked = _unpack(asked, 4).astype(np.int64)
+            if len(asked):
+                found, where = np.unique(_unpack(text, 2), return_inverse=True)
+                out.append((part, chunk, [_pack(found, 2), np.bincount(where, _unpack(often, 4) * weights[at + asked]).tobytes()]))
+            at += len(sums) // 16
+    return pa.Table.from_batches([_batch(out)]) if out else table.slice(0, 0)
+
+
 def _add_up(learnt_tokens: int) -> Callable[[pa.Table], pa.Table]:
     def add(table: pa.Table) -> pa.Table:
-        rows = table.sort_by([("part", "ascending")])["data"].to_pylist()
-        ids, lengths, seen, base, trained = next(r for r in rows if len(r) == 5)
-        score = np.zeros(len(ids) // 8)
+        rows = table.sort_by("part")["data"].to_pylist()
+        ids, lengths, seen, base, trained, score = next(r for r in rows if len(r) == 6)
+        score = np.frombuffer(score).copy()
         for row in rows:
-            if len(row) == 1:
-                part = np.frombuffer(row[0])
-                score[:len(part)] += part
+            if len(row) == 2:
+                score[_unpack(row[0], 2).astype(np.int64)] += np.frombuffer(row[1])
         return pa.table({"doc_id": np.frombuffer(ids, np.int64), "held_out": ~np.frombuffer(trained, bool), "n_tokens": np.frombuffer(lengths, np.int64),
                          "n_known": np.frombuffer(seen, np.int64), "train_tokens": np.full(len(score), learnt_tokens), "base_score": np.frombuffer(base), "score": score})
 
@@ -245,15 +248,15 @@ def score_by_backoff(documents: DataFrame, held_out: Column) -> DataFrame:
 
     Tokens are the words, A-Z in lower case, and one end for each text; null and empty texts are just
     that end.  Returns ``doc_id, held_out, n_tokens, n_known`` (tokens seen in training), ``train_tokens``,
-    ``base_score`` (by word frequencies alone) and ``score``.  A null ``held_out`` counts as false.  The
-    count statistics behind the discounts come from a fixed share of all distinct word pairs of the corpus.
+    ``base_score`` (by word frequencies alone) and ``score``.  A null ``held_out`` counts as false, and rows
+    without a ``doc_id`` are left out.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (~F.coalesce(held_out, F.lit(False))).alias("trained"))
     texts = texts.where("doc_id is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
     chunks = stored(texts.mapInArrow(_tokenise, ROWS), "token-chunks")
-    counts = stored(chunks.mapInArrow(partial(_word_messages, parts=parts), ROWS).groupBy("part").applyInArrow(_count_words(parts), ROWS), "word-counts")
+    counts = stored(chunks.mapInArrow(partial(_count_messages, parts=parts), ROWS).groupBy("part").applyInArrow(_total_counts(parts), ROWS), "token-counts")
     totals, found = np.zeros(2, np.int64), np.zeros(DISCOUNTED + 3, np.int64)
     for row in counts.where("chunk = -1").select("part", "data").toLocalIterator():
         if row["part"] < parts:
@@ -261,7 +264,6 @@ def score_by_backoff(documents: DataFrame, held_out: Column) -> DataFrame:
         else:
             found += np.frombuffer(row["data"][0], np.int64)
     learnt, vocabulary = map(int, totals)
-    pairs = (chunks.groupBy("chunk").cogroup(counts.where("chunk <> -1").groupBy("chunk"))
-             .applyInArrow(_pair_messages(parts, learnt, vocabulary), ROWS))
-    scored = pairs.groupBy("part").applyInArrow(_score_pairs(good_turing(found), learnt, vocabulary), ROWS)
-    return scored.groupBy("chunk").applyInArrow(_add_up(learnt), SCORES)
+    scored = (chunks.groupBy("chunk").cogroup(counts.where("chunk <> -1").groupBy("chunk"))
+              .applyInArrow(_score_seen(parts, learnt, vocabulary, good_turing(found)), ROWS))
+    return scored.groupBy("part").applyInArrow(_weigh_unseen, ROWS).groupBy("chunk").applyInArrow(_add_up(learnt), SCORES)
