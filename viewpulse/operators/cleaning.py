@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.columns import CLEAN_COLUMNS, FACETS, FILL_LABELS
+from viewpulse.operators.numbering import number_rows
 
 
 def _filled(mart: DataFrame) -> DataFrame:
@@ -61,13 +62,14 @@ def quality_null_counts(clean: DataFrame) -> DataFrame:
 def facet_values(clean: DataFrame, facets: list[str] | None = None) -> DataFrame:
     """Distinct non-null values of each facet, numbered from 1 in binary order.
 
-    Fill labels are values like any other.  One pass: the facets are
-    unpivoted, de-duplicated map-side, and numbered within each facet.
+    Fill labels are values like any other.  The facets are unpivoted and
+    de-duplicated map-side; all values are numbered together, in parallel,
+    and each facet's numbers then start from its first value.
     """
-    from pyspark.sql import Window
-
     facets = facets or FACETS
     long = clean.select(*facets).unpivot([], facets, "facet", "value")
     distinct = long.where(F.col("value").isNotNull()).distinct()
-    order = Window.partitionBy("facet").orderBy(F.col("value").asc())
-    return distinct.select("facet", "value", F.row_number().over(order).cast("int").alias("position"))
+    numbered = number_rows(distinct, [F.col("facet"), F.col("value")])
+    first = numbered.groupBy("facet").agg(F.min("position").alias("first"))
+    return numbered.join(F.broadcast(first), "facet").select(  # one row per facet
+        "facet", "value", (F.col("position") - F.col("first") + 1).cast("int").alias("position"))

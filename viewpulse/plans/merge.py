@@ -2,32 +2,53 @@
 
 The mart is stored in partial form (views, duration sum and count, first
 and last text per group), which is additive, so a batch's partials combine
-with the stored ones without revisiting old events.  The merged result is
-checkpointed before it replaces the stored table, so the write never reads
-the files it overwrites.
+with the stored ones without revisiting old events.  Groups are spread over
+buckets by a hash of their dimensions, one partition of the table each; a
+merge reads and rewrites only the buckets that the batch has groups in.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viewpulse.columns import MART_DIMENSIONS
 from viewpulse.operators.mart import combine_partial_marts, engagement_partials, finish_mart
 from viewpulse.operators.staging import named_events
-from viewpulse.session import checkpoint_root
+from viewpulse.session import run_folder
 from viewpulse.sources.events import flatten_events
-from viewpulse.sources.tables import read_table, table_exists, write_table
+from viewpulse.sources.tables import read_table, table_exists
+
+BUCKETS = 32
 
 
 def merge_into_mart(spark: SparkSession, mart_path: str, raw_events: DataFrame, content: DataFrame,
-                    talent: DataFrame) -> None:
-    """Upsert one batch of raw event records into the partial mart at ``mart_path``."""
-    batch = engagement_partials(named_events(flatten_events(raw_events)), content, talent)
-    if not table_exists(spark, mart_path):
-        write_table(batch, mart_path, "replace")
-        return
-    checkpoint_root(spark)
-    merged = combine_partial_marts(read_table(spark, mart_path), batch).checkpoint(eager=True)
-    write_table(merged, mart_path, "replace")
+                    talent: DataFrame, buckets: int = BUCKETS, batch_id: int | None = None) -> None:
+    """Upsert one batch of raw event records into the partial mart at ``mart_path``.
+
+    ``buckets`` must stay the same for the life of a mart.  Each bucket notes
+    the last ``batch_id`` merged into it: a batch that comes again, as after a
+    failure, changes only the buckets that it had not reached.  Batches
+    without an id are merged each time.
+    """
+    spread = F.pmod(F.xxhash64(*MART_DIMENSIONS), F.lit(buckets)).cast("int")
+    partials = engagement_partials(named_events(flatten_events(raw_events)), content, talent)
+    # Written before the mart is touched: the merge below reads the batch twice, and overwrites what it reads.
+    work = run_folder(spark, "mart-merge")
+    partials.withColumn("bucket", spread).write.parquet(f"{work}/batch")
+    merged = batch = spark.read.parquet(f"{work}/batch")
+    if table_exists(spark, mart_path):
+        mart = read_table(spark, mart_path)
+        if batch_id is not None:
+            done = mart.where(F.col("last_batch") >= batch_id).select("bucket").distinct()
+            batch = batch.join(F.broadcast(done), "bucket", "left_anti")  # at most one row per bucket
+        touched = [row["bucket"] for row in batch.select("bucket").distinct().collect()]
+        stored = mart.where(F.col("bucket").isin(touched)).drop("bucket", "last_batch")
+        merged = combine_partial_marts(stored, batch.drop("bucket")).withColumn("bucket", spread)
+        merged.write.parquet(f"{work}/merged")
+        merged = spark.read.parquet(f"{work}/merged")
+    (merged.withColumn("last_batch", F.lit(batch_id).cast("long")).repartition("bucket")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(mart_path))
 
 
 def published_mart(spark: SparkSession, mart_path: str) -> DataFrame:

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.operators.cleaning import clean_summary
 from viewpulse.columns import EVENT_FIELDS
-from viewpulse.session import checkpoint_root
+from viewpulse.session import run_folder
 from viewpulse.operators.dashboard import known_rows
 from viewpulse.operators.mart import engagement_summary
 from viewpulse.operators.staging import named_events
 from viewpulse.sources.events import flatten_events
 from viewpulse.sources.rosters import extract_table_rows, roster_rows
+from viewpulse.sources.tables import table_exists, write_table
+
+MART_TABLE = "engagement_summary"
+PARSE_TASKS = "viewpulse.parse.tasks"
 
 
 def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -25,17 +29,13 @@ def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy row work.
+    """Raw records, dealt to as many tasks as the session's ``viewpulse.parse.tasks`` says before they are parsed.
 
-    A large input already has many splits and is returned unchanged; a
-    small one (a few files or row groups) is redistributed round-robin so
-    per-row parsing does not run on one or two cores.
+    Set it where the input is a few files that cannot be split.  Unset, the
+    records stay in the splits that they are read in.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores)
-    return frame
+    tasks = frame.sparkSession.conf.get(PARSE_TASKS, None)
+    return frame.repartition(int(tasks)) if tasks else frame
 
 
 def app_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,15 +77,23 @@ def mart(spark: SparkSession, source_dir: str) -> DataFrame:
                               talent(spark, source_dir))
 
 
+def publish_mart(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
+    """Build the mart and replace the one stored in ``target_dir``, from which every report can then be made."""
+    built, path = mart(spark, source_dir), f"{target_dir.rstrip('/')}/{MART_TABLE}.parquet"
+    write_table(built, path, "replace")
+    return spark.read.schema(built.schema).parquet(path)
+
+
 def stored_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The mart, materialised once in the checkpoint folder.
+    """The mart stored in ``source_dir``, or one built from the source tables there and stored for this run.
 
     Reports read the mart several times in one plan (the overall mean used
-    for imputation, the time-column choice, shares of totals); reading a
-    checkpoint keeps every one of those reads from rebuilding it.
+    for imputation, the time-column choice, shares of totals); each of those
+    reads takes only its columns from the stored table.
     """
-    checkpoint_root(spark)
-    return mart(spark, source_dir).checkpoint(eager=True)
+    if table_exists(spark, f"{source_dir.rstrip('/')}/{MART_TABLE}.parquet"):
+        return source_table(spark, source_dir, MART_TABLE)
+    return publish_mart(spark, source_dir, run_folder(spark, "mart"))
 
 
 def cleaned(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,12 +45,10 @@ def report_tables(mart: DataFrame, clean: DataFrame, talent: str = "All", conten
 
 
 def engagement_report(spark: SparkSession, mart: DataFrame, run_folder: str) -> DataFrame:
-    """Materialise the cleaned mart and return every report as ``(report, row)`` JSON rows."""
+    """Every report over a stored ``mart``, as ``(report, row)`` rows with the row in JSON."""
     clean_path = f"{run_folder}/clean_mart"
     write_table(cleaning.clean_summary(mart), clean_path, "replace")
-    mart_path = f"{run_folder}/mart"
-    write_table(mart, mart_path, "replace")
-    tables = report_tables(read_table(spark, mart_path), read_table(spark, clean_path))
+    tables = report_tables(mart, read_table(spark, clean_path))
     parts = [frame.select(F.lit(name).alias("report"), F.to_json(F.struct("*")).alias("row"))
              for name, frame in tables.items()]
     combined = parts[0]

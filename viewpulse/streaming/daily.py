@@ -4,26 +4,45 @@ Named events are stamped with their parsed event time; a watermark of
 ``lateness`` behind the latest event time seen decides when a day is
 complete.  A day's count is appended exactly once, when the watermark
 passes its end; events later than the watermark are dropped by design.
+
+A clock that runs ahead must not close days for everybody else, so events
+dated later than their receipt (plus a tolerance) take no part;
+:func:`events_from_the_future` lists them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewpulse.functions.timestamps import parse_event_time, utc_date
-from viewpulse.operators.staging import named_events
 from viewpulse.sources.events import flatten_events
 from viewpulse.streaming.ingest import landing_stream
 
+CLOCK_TOLERANCE = "1 day"
+
+
+def _too_new(tolerance: str) -> Column:
+    """Whether an event is dated after its receipt; without a time of receipt, after now."""
+    received = F.coalesce(F.col("received_at"), F.current_timestamp())
+    return F.col("event_time") > received + F.expr(f"INTERVAL {tolerance}")
+
+
+def _stamped(events: DataFrame) -> DataFrame:
+    """Named events with a readable time, as ``event_time``."""
+    named = flatten_events(events).where(F.col("event").isNotNull())
+    return named.withColumn("event_time", parse_event_time(F.col("timestamp"))).where(F.col("event_time").isNotNull())
+
+
+def events_from_the_future(events: DataFrame, tolerance: str = CLOCK_TOLERANCE) -> DataFrame:
+    """Named events dated later than their receipt plus ``tolerance``, which daily counts leave out."""
+    return _stamped(events).where(_too_new(tolerance))
+
 
-def daily_view_counts(events: DataFrame, lateness: str = "3 days") -> DataFrame:
+def daily_view_counts(events: DataFrame, lateness: str = "3 days", tolerance: str = CLOCK_TOLERANCE) -> DataFrame:
     """Streaming (date, views) per UTC event day with a lateness limit."""
-    named = named_events(flatten_events(events))
-    stamped = named.select(parse_event_time(F.col("timestamp")).alias("event_time")).where(
-        F.col("event_time").isNotNull())
-    days = (stamped.withWatermark("event_time", lateness)
+    days = (_stamped(events).where(~_too_new(tolerance)).select("event_time").withWatermark("event_time", lateness)
             .groupBy(F.window("event_time", "1 day").alias("day"))
             .agg(F.count(F.lit(1)).alias("views")))
     return days.select(utc_date(F.col("day.start")).alias("date"), F.col("views"))

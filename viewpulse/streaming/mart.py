@@ -1,10 +1,9 @@
 """The engagement mart kept current while event records stream in.
 
-Each micro-batch's events are joined to the static catalogue and roster and
-folded into a streaming aggregate whose state holds the partial measures of
-every mart group.  The state store is the live mart; after every batch the
-full result replaces the published mart table (idempotent per batch, so a
-replayed batch after a failure writes the same rows).
+Each micro-batch is reduced to mart groups and merged into the stored mart,
+which rewrites only the buckets that hold those groups.  The stream itself
+keeps no state but its progress.  A batch replayed after a failure is
+recognised by its id and changes nothing twice.
 """
 
 from __future__ import annotations
@@ -12,33 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from viewpulse.operators.mart import finish_mart, join_dimensions, merge_partials
-from viewpulse.operators.staging import named_events
-from viewpulse.sources.events import flatten_events
+from viewpulse.plans.merge import BUCKETS, merge_into_mart
 from viewpulse.streaming.ingest import landing_stream
 
 
-def live_mart(events: DataFrame, content: DataFrame, talent: DataFrame) -> DataFrame:
-    """Streaming partial mart from a stream of raw event records."""
-    named = named_events(flatten_events(events))
-    per_event = named.selectExpr(
-        "content_id", "talent_id", "content_type", "country_name", "city", "app_os",
-        "1 AS views", "duration_seconds AS duration_sum",
-        "CAST(duration_seconds IS NOT NULL AS BIGINT) AS duration_count",
-        "timestamp AS first_seen", "timestamp AS last_seen")
-    return merge_partials(join_dimensions(per_event, content, talent))
-
-
 def start_live_mart(spark: SparkSession, landing_dir: str, content: DataFrame, talent: DataFrame,
                     mart_path: str, checkpoint: str, files_per_batch: int | None = None,
-                    available_now: bool = True) -> StreamingQuery:
-    """Start the stream that republishes the mart table after every batch."""
-    partial = live_mart(landing_stream(spark, landing_dir, files_per_batch), content, talent)
+                    available_now: bool = True, buckets: int = BUCKETS) -> StreamingQuery:
+    """Start the stream that merges every batch into the partial mart at ``mart_path``.
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        finish_mart(batch).write.mode("overwrite").parquet(mart_path)
+    ``content`` and ``talent`` are read again for each batch, so pass stored
+    tables.  :func:`viewpulse.plans.merge.published_mart` reads the result.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_into_mart(batch.sparkSession, mart_path, batch, content, talent, buckets, batch_id)
 
-    writer = (partial.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(publish))
+    writer = (landing_stream(spark, landing_dir, files_per_batch).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(merge))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
