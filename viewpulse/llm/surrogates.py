@@ -29,28 +29,46 @@ GIVEN_NAMES = {
 _GIVEN = {name: names for names in GIVEN_NAMES.values() for name in names}
 _TITLE = "Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?"
 
+_SECRET = "password|passwd|token|secret|api[_-]?key"
+_ALONE = r"(?<!\w)(?<!\d[.,/-])"
+_PHONES = (
+    r"(?<!\w)(?:\+\d{1,3}[ .-]?|00[1-9]\d{0,2}[ .-])(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}",
+    r"\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}",
+    _ALONE + r"(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}",
+    _ALONE + r"(?:\(0[1-9]\d{0,3}\)[ ./-]{0,3}|0[1-9]\d{0,3}[ ./-]{1,3})(?:\d{5,8}|\d{3,4}[ -]\d{3,5}|\d\d(?:[ .-]\d\d){2,3})",
+    _ALONE + r"0[1-9]\d{8,9}",
+)
+
+_EMAIL = r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"
+_IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)"
+_ACCESS_KEY = r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b"
+_OWN_FORM = f"{_EMAIL}|{_IP}|{_ACCESS_KEY}"  # known by their form, also where they are called a secret
+
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
-    "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
-    "secret": r"(?i:(?<=password=)|(?<=password: )|(?<=token = \")|(?<=token=)|(?<=secret=)|(?<=api_key=))[^\s\"']{6,}",
+    "email": _EMAIL,
+    "ip": _IP,
+    "access_key": _ACCESS_KEY,
+    "secret": rf"(?i:{_SECRET})(?:[_-](?:access[_-])?key)?\\?[\"']?\s*[=:]\s*\\?[\"']?(?!{_OWN_FORM})"
+              r"(?P<value>(?<=\")[^\"\n]{6,200}(?=\")|(?<=')[^'\n]{6,200}(?=')|[^\s\"']{6,})",
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
-    "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)|\(\d{3}\) ?\d{3}-\d{4}(?!\w)",
+    "phone": rf"(?:{'|'.join(_PHONES)})(?!\w)",
     "person": rf"(?<=\b)(?:(?:{_TITLE})\.? )(?:[^\W\d_]+[ -])?[^\W\d_]+",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-_MAY_HOLD = rf"[0-9@]|(?i:password|token|secret|api_key)|\b({_TITLE})\b"
+_MAY_HOLD = rf"[0-9@]|AKIA|ASIA|(?i:{_SECRET})|\b({_TITLE})\b"
 _VOWELS, _CONSONANTS = "aeiou", "bcdfghjklmnpqrstvwxyz"
 
 
 def entities(text: str) -> Iterator[tuple[int, int, str]]:
-    """Start, end and kind of each entity; a title before a name is not part of it."""
+    """Start, end and kind of each entity; a title before a name and what a secret is called are not part of it."""
     for found in _ENTITY.finditer(text):
         start, end, kind = found.start(), found.end(), found.lastgroup
         if kind == "person":
             start += re.match(rf"(?:{_TITLE})\.? ", text[start:end]).end()
             if not text[start].isupper():
                 continue
+        if kind == "secret":
+            start, end = found.span("value")
         yield start, end, kind
 
 
