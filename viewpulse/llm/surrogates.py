@@ -5,6 +5,9 @@ same wherever and however the entity is written.  Digits become digits, letters
 same case and script, card numbers keep their check digit, and given names keep their gender.  Where two
 entities would get the same surrogate, or a surrogate is itself an entity of the corpus, the later
 one draws again; only those exceptions travel as a table.
+
+Persons are known by a title before their name, and then wherever a word of the name recurs in the text.
+Each word of a name has its own surrogate, so full names, surnames and given names of a person agree.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ import hashlib
 import hmac
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from string import ascii_uppercase
 
 import pandas as pd
 import pyarrow as pa
@@ -21,13 +26,18 @@ from pyspark.sql import functions as F
 
 from viewpulse.llm.tables import stored
 
-# Given names by gender; a name is replaced by another of its own list.
+# Given names by gender; the names of a list change places.
 GIVEN_NAMES = {
     "female": "Anna Clara Elena Emma Julia Laura Lucia Maria Marie Nina Paula Sara Sofia".split(),
     "male": "Anton David Felix Hugo Jan Jonas Leon Louis Lucas Mario Martin Paul Peter".split(),
 }
-_GIVEN = {name: names for names in GIVEN_NAMES.values() for name in names}
+_LISTS = [*GIVEN_NAMES.values(), list(ascii_uppercase)]  # initials change places too
+_LISTED = {name.lower() for names in _LISTS for name in names}
 _TITLE = "Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?"
+_CAPITAL = "[" + "".join(c for c in map(chr, range(0x530)) if c.isupper()) + "]"
+_NAME = rf"(?!(?:{_TITLE})\b){_CAPITAL}[^\W\d_]*(?:['’]{_CAPITAL}[^\W\d_]+)*"
+_PARTICLE = "van|von|vom|zu|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|y"
+_FURTHER_NAME = rf"(?:(?:[ -]|(?<=\.))(?:(?:{_PARTICLE}) )*(?:{_CAPITAL}\.|(?!{_CAPITAL}(?![\w'’])){_NAME}))"
 
 _SECRET = "password|passwd|token|secret|api[_-]?key"
 _ALONE = r"(?<!\w)(?<!\d[.,/-])"
@@ -52,24 +62,34 @@ PATTERNS = {
               r"(?P<value>(?<=\")[^\"\n]{6,200}(?=\")|(?<=')[^'\n]{6,200}(?=')|[^\s\"']{6,})",
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
     "phone": rf"(?:{'|'.join(_PHONES)})(?!\w)",
-    "person": rf"(?<=\b)(?:(?:{_TITLE})\.? )(?:[^\W\d_]+[ -])?[^\W\d_]+",
+    "person": rf"\b(?:(?:{_TITLE})\.? )+(?P<name>(?:(?:{_PARTICLE}) )*(?:{_CAPITAL}\.(?=[ -]?{_CAPITAL})|{_NAME}){_FURTHER_NAME}{{0,4}})",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+_NAME_WORD = re.compile(rf"(?<![^\W_]){_NAME}")
 _MAY_HOLD = rf"[0-9@]|AKIA|ASIA|(?i:{_SECRET})|\b({_TITLE})\b"
 _VOWELS, _CONSONANTS = "aeiou", "bcdfghjklmnpqrstvwxyz"
 
 
-def entities(text: str) -> Iterator[tuple[int, int, str]]:
-    """Start, end and kind of each entity; a title before a name and what a secret is called are not part of it."""
-    for found in _ENTITY.finditer(text):
-        start, end, kind = found.start(), found.end(), found.lastgroup
+def entities(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of each entity, in order; every word of a name is one.
+
+    A title before a name and what a secret is called are not part of it.
+    """
+    found, names = [], set()
+    for match in _ENTITY.finditer(text):
+        kind = match.lastgroup
         if kind == "person":
-            start += re.match(rf"(?:{_TITLE})\.? ", text[start:end]).end()
-            if not text[start].isupper():
-                continue
-        if kind == "secret":
-            start, end = found.span("value")
-        yield start, end, kind
+            words = list(_NAME_WORD.finditer(text, *match.span("name")))
+            names.update(word[0].lower() for word in words if len(word[0]) > 1)
+            found += [(*word.span(), kind) for word in words]
+        else:
+            found.append((*match.span("value" if kind == "secret" else 0), kind))
+    if names:
+        edges = [0, *(edge for start, end, _ in found for edge in (start, end)), len(text)]
+        found += [(*word.span(), "person") for start, end in zip(edges[::2], edges[1::2])
+                  for word in _NAME_WORD.finditer(text, start, end) if word[0].lower() in names]
+        found.sort()
+    return found
 
 
 def plain(kind: str, value: str) -> str:
@@ -110,16 +130,27 @@ def _other_letter(letter: str, draws: _Draws) -> str:
     return drawn.upper() if letter.isupper() and len(drawn.upper()) == 1 else drawn
 
 
+@lru_cache
+def _exchanged(key: bytes) -> dict[str, str]:
+    """For each listed name, the one that takes its place: the next in a secret order of its list."""
+    orders = [sorted(names, key=lambda name: hmac.new(key, name.encode(), hashlib.sha256).digest()) for names in _LISTS]
+    return {name.lower(): after.lower() for names in orders for name, after in zip(names, names[1:] + names[:1])}
+
+
 def surrogate(kind: str, form: str, key: bytes, attempt: int = 0) -> str:
     """The plain form of an entity's surrogate."""
     draws = _Draws(key, kind, form, attempt)
     if kind == "ip":
         return ".".join(str(1 + draws.below(254)) for _ in range(4))
     if kind == "person":
-        first, gap, rest = re.match(r"([^ -]+)([ -]?)(.*)", form).groups()
-        names = _GIVEN.get(first.capitalize())
-        first = names[draws.below(len(names))].lower() if names else "".join(_other_letter(c, draws) for c in first)
-        return first + gap + "".join(_other_letter(c, draws) if c.isalpha() else c for c in rest)
+        if form in _LISTED:
+            return _exchanged(key)[form]
+        # Short names have few surrogates; where those run out, longer ones follow.
+        form += "an" * (attempt // 4)
+        while True:
+            out = "".join(_other_letter(c, draws) if c.isalpha() else c for c in form)
+            if out not in _LISTED:
+                return out
     kept = {"access_key": 4, "card": 1, "phone": 1}.get(kind, 0)
     hexadecimal = kind == "secret" and re.fullmatch("[0-9a-f]+", form)
     out = form[:kept]
@@ -141,7 +172,7 @@ def _rendered(kind: str, value: str, form: str) -> str:
         digits = iter(form)
         return "".join(next(digits) if c.isdigit() else c for c in value)
     if kind == "person":
-        shown = re.sub(r"[^ -]+", lambda m: m[0].capitalize(), form)
+        shown = re.sub(r"[^'’]+", lambda m: m[0].capitalize(), form)
         return shown.upper() if value.isupper() and len(value) > 1 else shown
     return form
 
@@ -161,7 +192,8 @@ def _exceptions(found: DataFrame, key: bytes) -> DataFrame:
 
     drawn = F.pandas_udf(draw, "string")
     known = stored(found.select("kind", "form").distinct(), "entities")
-    open_, given, exceptions, attempt = known, known.select("kind", F.col("form").alias("drawn")), None, 0
+    drawing = known.where((F.col("kind") != "person") | ~F.col("form").isin(*_LISTED))
+    open_, given, exceptions, attempt = drawing, known.select("kind", F.col("form").alias("drawn")), None, 0
     while True:
         tried = stored(open_.select("kind", "form", drawn("kind", "form", F.lit(attempt)).alias("drawn")), "surrogates")
         winners = tried.groupBy("kind", "drawn").agg(F.min("form").alias("form")).join(given, ["kind", "drawn"], "left_anti")
@@ -178,7 +210,8 @@ def replace_personal_data(documents: DataFrame, key: bytes, text: str = "text")
     """``documents`` with surrogates in ``text`` and their number in ``replaced`` (long).
 
     Texts without entities, null and empty ones included, stay as they are.  Entities never share a
-    surrogate, and no surrogate is an entity of these documents.  A column named ``replaced`` is replaced.
+    surrogate, and no surrogate is an entity of these documents, except that the names of ``GIVEN_NAMES``
+    and initials change places.  Each word of a name counts in ``replaced``.  A column named ``replaced`` is replaced.
     """
     documents = documents.drop("replaced")
     suspect = F.col(text).rlike(_MAY_HOLD)
