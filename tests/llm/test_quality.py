@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from viewpulse.llm.jobs import quality_scores
@@ -26,3 +28,20 @@ def test_missing_texts_and_labels(spark):
     nothing = fit_neighbours(labelled_sample(documents, labels.limit(0), "quality", F.lit(True)))
     assert {r["score"] for r in score_texts(documents, nothing).collect()} == {0.5}
     assert score_texts(documents.limit(0), model).count() == 0
+
+
+def test_texts_that_differ_only_in_their_words(spark):
+    """Made-up articles and spam with the same sentences, lengths and punctuation."""
+    rng = random.Random(1)
+    common = "the of a and in to is with for that from this which was are on by it as at".split()
+    topics = ["cheap casino bonus click winner credit pills offer discount lottery buy prize loan guaranteed unlimited".split(),
+              "research history measured careful evidence library method result describes century museum species climate paper".split()]
+
+    def text(label: int) -> str:
+        return " ".join(" ".join(rng.choice(common if rng.random() < 0.6 else topics[label]) for _ in range(rng.randrange(8, 15))).capitalize() + "."
+                        for _ in range(rng.randrange(4, 9)))
+
+    frame = spark.createDataFrame([(i, text(i % 2), i % 2) for i in range(400)], "doc_id long, text string, label int")
+    model = fit_neighbours(frame.where("doc_id < 200"))
+    got = score_texts(frame.where("doc_id >= 200"), model, keep=("label",)).collect()
+    assert sum((r["score"] >= 0.5) == r["label"] for r in got) >= 0.9 * len(got)

@@ -1,8 +1,8 @@
 """Score texts for quality by the labels of their nearest labelled neighbours.
 
 Texts become latent-semantic vectors: a truncated singular value decomposition of weighted term
-frequencies.  The terms describe how a text is written (pairs of neighbouring characters by kind,
-repeated words, word lengths), so they work in any language.  The labelled vectors are few and go to
+frequencies.  Some terms describe how a text is written, in any language (pairs of neighbouring characters
+by kind, repeated words, word lengths); the others are its words, by hash.  The labelled vectors are few and go to
 every task, which computes the cosine of each text with all of them in blocks.
 """
 
@@ -27,7 +27,10 @@ CHUNK_TEXTS = 512
 _KINDS = 40
 _PAIRS = _KINDS * _KINDS
 _LENGTHS = 16
-TERMS = _PAIRS + _LENGTHS + 2
+_STYLE = _PAIRS + _LENGTHS + 2
+_WORD_BITS = 12
+_WORD_WEIGHT = 0.5  # words are rare and would outweigh the style
+TERMS = _STYLE + (1 << _WORD_BITS)
 
 
 def _kinds() -> np.ndarray:
@@ -41,25 +44,42 @@ def _kinds() -> np.ndarray:
 
 
 _KIND = _kinds()
+_WITHOUT_MARKS = np.where(_KIND >= 7, 32, np.arange(256)).astype(np.uint8)
 
 
 def term_frequencies(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Square roots of the relative term frequencies, one row per text."""
+    """Square roots of the relative term frequencies, one row per text; style and words each have their own total."""
     texts = len(bounds) - 1
     counts = np.zeros((texts, TERMS), dtype=np.float32)
+    style, vocabulary = counts[:, :_STYLE], counts[:, _STYLE:]
     if len(data) > 1:
         kind, owner = _KIND[data], np.repeat(np.arange(texts), np.diff(bounds))
         same = owner[1:] == owner[:-1]
         pairs = (owner[1:] * _PAIRS + kind[:-1] * _KINDS + kind[1:])[same]
-        counts[:, :_PAIRS] = np.bincount(pairs, minlength=texts * _PAIRS).reshape(texts, _PAIRS)
+        style[:, :_PAIRS] = np.bincount(pairs, minlength=texts * _PAIRS).reshape(texts, _PAIRS)
         words, first = word_hashes(data, bounds)
         speaker = np.repeat(np.arange(texts), np.diff(first))
         for gap in (1, 2):
             again = (words[gap:] == words[:-gap]) & (speaker[gap:] == speaker[:-gap])
-            counts[:, TERMS - gap] = 4 * np.bincount(speaker[gap:][again], minlength=texts)
+            style[:, _STYLE - gap] = 4 * np.bincount(speaker[gap:][again], minlength=texts)
         per_word = np.diff(bounds) / np.maximum(np.diff(first), 1)
-        counts[np.arange(texts), _PAIRS + np.minimum(per_word, _LENGTHS - 1).astype(int)] += np.diff(first)
-    return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
+        style[np.arange(texts), _PAIRS + np.minimum(per_word, _LENGTHS - 1).astype(int)] += np.diff(first)
+        said, first = word_hashes(_WITHOUT_MARKS[data], bounds)
+        places = (np.repeat(np.arange(texts), np.diff(first)) << _WORD_BITS) + (said >> np.uint64(64 - _WORD_BITS)).astype(np.int64)
+        vocabulary[:] = np.bincount(places, minlength=vocabulary.size).reshape(vocabulary.shape)
+    for part in (style, vocabulary):
+        part /= np.maximum(part.sum(1, keepdims=True), 1)
+    return np.sqrt(counts)
+
+
+def main_axes(rows: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` right singular vectors as columns, by subspace iteration; fewer where the rank is lower."""
+    axes = np.random.default_rng(1).standard_normal((rows.shape[1], count + 16)).astype(np.float32)
+    for _ in range(8):
+        axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
+    seen = rows @ axes
+    power, turned = np.linalg.eigh(seen.T @ seen)
+    return (axes @ turned[:, power > 1e-5 * power[-1]])[:, ::-1][:, :count]
 
 
 @dataclass(frozen=True)
@@ -106,9 +126,9 @@ def fit_neighbours(labelled: DataFrame, text: str = "text", label: str = "label"
         return NeighbourModel(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), 0.5)
     labels = np.array([r["label"] for r in rows])
     found = np.stack([np.frombuffer(r["frequencies"], dtype=np.float16) for r in rows]).astype(np.float32)
-    rarity = np.log((1 + len(found)) / (1 + (found > 0).sum(0))) + 1
-    _, axes = np.linalg.eigh((found * rarity).T @ (found * rarity))
-    projection = (rarity[:, None] * axes[:, ::-1][:, :DIMENSIONS]).astype(np.float32)
+    rarity = (np.log((1 + len(found)) / (1 + (found > 0).sum(0))) + 1).astype(np.float32)
+    rarity[_STYLE:] *= _WORD_WEIGHT
+    projection = rarity[:, None] * main_axes(found * rarity, DIMENSIONS)
     model = NeighbourModel(projection, np.zeros((0, 1), np.float32), labels, float(labels.mean()))
     return NeighbourModel(projection, model.project(found), labels, model.prior)
 
