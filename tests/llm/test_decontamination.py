@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from tests.llm.corpora import edited, sentence, with_odd_rows
+from tests.llm.corpora import WORDS, edited, sentence, with_odd_rows
 from viewpulse.llm.decontamination import benchmark_passages
 
 
@@ -42,3 +42,15 @@ def test_passages_equal_brute_force(spark):
     assert got == expected
     assert benchmark_passages(documents.limit(0), benchmark).count() == 0
     assert benchmark_passages(documents, benchmark.limit(0)).count() == 0
+
+
+def test_passages_that_end_in_one_repeated_word(spark):
+    """Made-up junk, such as table bars, takes the place of the last words; items of few different words lose one."""
+    rng = random.Random(4)
+    items = [sentence(rng, 50) for _ in range(60)] + [" ".join(rng.choice(WORDS[i:i + 3]) for _ in range(30)) for i in range(20)]
+    texts = [" ".join([*item.split(" ")[:-5], *[f"|{i}|"] * 5]) for i, item in enumerate(items[:60])]
+    texts += [" ".join([*item.split(" ")[:-1], "|"]) for item in items[60:]]
+    assert all(likeness(text.split(), item.split()) >= 0.8 for text, item in zip(texts, items))
+    found = benchmark_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                               spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {r["doc_id"] for r in found.where("doc_id = item_id").collect()} == set(range(80))

@@ -8,6 +8,8 @@ all.  Candidates are then compared exactly, by the multisets of their shingles.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,21 @@ def simhash(words: Column) -> Column:
                            F.call_function("shiftleft", F.lit(1).cast("long"), bit))).otherwise(out))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def fingerprint(words: Column) -> Column:
+    """Fingerprint of a multiset of words.
+
+    Each repetition of a word counts as a word of its own, as one hash that counts many times would
+    outweigh all others in every bit.
+    """
+    own = lambda ordered: F.transform(ordered, lambda w, i: F.xxhash64(w, i - F.array_position(ordered, w)))
+    return _once(F.array_sort(words), lambda ordered: _once(own(ordered), simhash))
+
+
 def _masks(radius: int) -> list[int]:
     """The 64 bits in ``radius`` + 1 blocks."""
     edges = [64 * i // (radius + 1) for i in range(radius + 2)]
@@ -52,9 +69,9 @@ def _masks(radius: int) -> list[int]:
     return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
 
 
-def _blocks(fingerprint: Column, radius: int) -> Column:
+def _blocks(bits: Column, radius: int) -> Column:
     """Number and bits of each block of a fingerprint."""
-    return F.array(*[F.struct(F.lit(no).alias("no"), fingerprint.bitwiseAND(F.lit(mask)).alias("bits")) for no, mask in enumerate(_masks(radius))])
+    return F.array(*[F.struct(F.lit(no).alias("no"), bits.bitwiseAND(F.lit(mask)).alias("bits")) for no, mask in enumerate(_masks(radius))])
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY,
@@ -87,8 +104,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: int =
                .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
                    p["start"].alias("start"), p["length"].alias("length"), F.slice(words, p["start"] + 1, p["length"]).alias("passage")))).alias("w"))
                .select("doc_id", "w.*"))
-    marked = windows.withColumn("print", simhash(F.col("passage"))).withColumn("block", F.explode(_blocks(F.col("print"), radius)))
-    targets = (items.withColumn("item_print", simhash(F.col("item")))
+    marked = windows.withColumn("print", fingerprint(F.col("passage"))).withColumn("block", F.explode(_blocks(F.col("print"), radius)))
+    targets = (items.withColumn("item_print", fingerprint(F.col("item")))
                .withColumn("block", F.explode(_blocks(F.col("item_print"), radius))))
     differing = F.col("print").bitwiseXOR(F.col("item_print"))
     agreeing = F.filter(F.lit(_masks(radius)), lambda mask: differing.bitwiseAND(mask) == 0)
