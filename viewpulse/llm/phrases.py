@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import uuid
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -89,17 +90,27 @@ def _mark(table: np.ndarray, frequent: DataFrame, scan: int) -> bool:
     return new
 
 
+def _packed(table: np.ndarray) -> bytes:
+    """The table as it is sent to the tasks: most of it is empty."""
+    return zlib.compress(table, 1)
+
+
+def _unpacked(table: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(table), dtype=np.uint8)
+
+
 def _lang_codes(langs: pa.Array) -> np.ndarray:
     """A hash of each row's language."""
     codes = {name: int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in langs.unique().to_pylist()}
     return np.array([codes[name] for name in langs.to_pylist()], dtype=np.uint64)
 
 
-def _counted(batches: Iterator[pa.RecordBatch], table: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], packed: bytes, scan: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases that are due in this scan: active by now, but not yet when their shard was last scanned.
 
     The words of each language are counted as its phrase without words.
     """
+    table = _unpacked(packed)
     gathered: list[list[np.ndarray]] = [[] for _ in range(longest)]
     all_words: Counter[int] = Counter()
 
@@ -145,7 +156,7 @@ def count_phrases(spark: SparkSession, folder: str, longest: int, least: int, sh
     table, scan, newest = np.full(1 << TABLE_BITS, NEVER, dtype=np.uint8), 0, 0
     total = F.sum("n").alias("n")
     while scan < newest + shards:
-        due = _shard(spark, folder, scan % shards).mapInArrow(partial(_counted, table=table, scan=scan, shards=shards, longest=longest), _COUNTS)
+        due = _shard(spark, folder, scan % shards).mapInArrow(partial(_counted, packed=_packed(table), scan=scan, shards=shards, longest=longest), _COUNTS)
         (due.repartition(buckets, "phrase").write.mode("append").partitionBy("length").bucketBy(buckets, "phrase")
          .option("path", path).saveAsTable(name))
         scan += 1
@@ -163,8 +174,9 @@ def _lists(columns: list[np.ndarray], rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * len(columns)), pa.array(flat.view(np.int64)))
 
 
-def _spelled(batches: Iterator[pa.RecordBatch], table: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
+def _spelled(batches: Iterator[pa.RecordBatch], packed: bytes, longest: int) -> Iterator[pa.RecordBatch]:
     """The phrases in ``table`` that a task meets, once each: their text, and the hashes of the phrases within them."""
+    table = _unpacked(packed)
     seen = [np.empty(0, dtype=np.uint64)] * (longest + 1)
     for batch in batches:
         codes = _lang_codes(batch.column(1))
@@ -193,7 +205,7 @@ def _with_texts(spark: SparkSession, folder: str, counts: DataFrame, longest: in
         table = np.full(1 << TABLE_BITS, NEVER, dtype=np.uint8)
         if not _mark(table, wanted, 0):
             break
-        spelled = _shard(spark, folder, shard).mapInArrow(partial(_spelled, table=table, longest=longest), _SPELLED)
+        spelled = _shard(spark, folder, shard).mapInArrow(partial(_spelled, packed=_packed(table), longest=longest), _SPELLED)
         found.append(stored(spelled.dropDuplicates(["phrase"]).join(wanted, "phrase"), "phrase-texts"))
         wanted = stored(wanted.join(found[-1], "phrase", "left_anti"), "phrases-without-text")
     return reduce(DataFrame.union, found) if found else spark.createDataFrame([], f"{_SPELLED}, n long")
