@@ -153,16 +153,17 @@ def count_phrases(spark: SparkSession, folder: str, longest: int, least: int, sh
     """``phrase, length, n`` of all phrases of up to ``longest`` words that occur ``least`` times in the texts in ``folder``."""
     name, path = f"phrase_counts_{uuid.uuid4().hex}", run_folder(spark, "phrase-scans")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table, scan, newest = np.full(1 << TABLE_BITS, NEVER, dtype=np.uint8), 0, 0
-    total = F.sum("n").alias("n")
-    while scan < newest + shards:
+    table, scan, total = np.full(1 << TABLE_BITS, NEVER, dtype=np.uint8), 0, F.sum("n").alias("n")
+    ends = {1: shards}  # the scan after which each length is counted, as far as its parts are known
+    while scan < max(ends.values()):
         due = _shard(spark, folder, scan % shards).mapInArrow(partial(_counted, packed=_packed(table), scan=scan, shards=shards, longest=longest), _COUNTS)
         (due.repartition(buckets, "phrase").write.mode("append").partitionBy("length").bucketBy(buckets, "phrase")
          .option("path", path).saveAsTable(name))
         scan += 1
-        parts = spark.table(name).where(F.col("length").between(1, longest - 1))
-        if _mark(table, parts.groupBy("phrase").agg(total).where(F.col("n") >= least), scan):
-            newest = scan
+        for length in [n for n, end in ends.items() if scan <= end and n < longest]:
+            parts = spark.table(name).where(F.col("length") == length).groupBy("phrase").agg(total)
+            if _mark(table, parts.where(F.col("n") >= least), scan):
+                ends[length + 1] = scan + shards
     counts = stored(spark.table(name).groupBy("phrase", "length").agg(total).where(F.col("n") >= least), "phrase-counts")
     spark.sql(f"DROP TABLE {name}")
     return counts
