@@ -72,13 +72,41 @@ def term_frequencies(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.sqrt(counts)
 
 
-def main_axes(rows: np.ndarray, count: int) -> np.ndarray:
-    """The first ``count`` right singular vectors as columns, by subspace iteration; fewer where the rank is lower."""
-    axes = np.random.default_rng(1).standard_normal((rows.shape[1], count + 16)).astype(np.float32)
+class _Rows:
+    """Term frequencies of the labelled texts: only what is not zero is held, and a block of texts at a time is laid out in full."""
+
+    def __init__(self, texts: list[tuple[bytes, bytes]]) -> None:
+        self.texts = [(np.frombuffer(terms, dtype=np.uint16), np.frombuffer(shares, dtype=np.float16)) for terms, shares in texts]
+
+    def rarity(self) -> np.ndarray:
+        having = np.zeros(TERMS, dtype=np.int64)
+        for terms, _ in self.texts:
+            having[terms] += 1
+        return (np.log((1 + len(self.texts)) / (1 + having)) + 1).astype(np.float32)
+
+    def blocks(self) -> Iterator[np.ndarray]:
+        for at in range(0, len(self.texts), CHUNK_TEXTS):
+            part = self.texts[at:at + CHUNK_TEXTS]
+            block = np.zeros((len(part), TERMS), dtype=np.float32)
+            for row, (terms, shares) in zip(block, part):
+                row[terms] = shares
+            yield block
+
+
+def main_axes(rows: _Rows, weights: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` right singular vectors of the weighted rows as columns, by subspace iteration; fewer where the rank is lower."""
+    axes = np.random.default_rng(1).standard_normal((TERMS, count + 16)).astype(np.float32)
     for _ in range(8):
-        axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
-    seen = rows @ axes
-    power, turned = np.linalg.eigh(seen.T @ seen)
+        turned = np.zeros_like(axes)
+        for block in rows.blocks():
+            block *= weights
+            turned += block.T @ (block @ axes)
+        axes, _ = np.linalg.qr(turned)
+    square = np.zeros((axes.shape[1],) * 2, dtype=np.float32)
+    for block in rows.blocks():
+        seen = (block * weights) @ axes
+        square += seen.T @ seen
+    power, turned = np.linalg.eigh(square)
     return (axes @ turned[:, power > 1e-5 * power[-1]])[:, ::-1][:, :count]
 
 
@@ -111,8 +139,10 @@ def _frequency_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for row, data, bounds in text_chunks(batch.column(0), CHUNK_TEXTS):
             found = term_frequencies(data, bounds).astype(np.float16)
-            yield pa.RecordBatch.from_arrays([batch.column(1).slice(row, len(found)), pa.array([r.tobytes() for r in found], pa.binary())],
-                                             names=["label", "frequencies"])
+            terms = [np.flatnonzero(r).astype(np.uint16) for r in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(1).slice(row, len(found)), pa.array([t.tobytes() for t in terms], pa.binary()),
+                 pa.array([r[t].tobytes() for r, t in zip(found, terms)], pa.binary())], names=["label", "terms", "shares"])
 
 
 def fit_neighbours(labelled: DataFrame, text: str = "text", label: str = "label") -> NeighbourModel:
@@ -120,17 +150,16 @@ def fit_neighbours(labelled: DataFrame, text: str = "text", label: str = "label"
 
     Rows without a label are ignored.  Without any labelled row every text scores 0.5.
     """
-    rows = (labelled.where(F.col(label).isNotNull()).select(F.col(text), F.col(label).cast("double"))
-            .mapInArrow(_frequency_rows, "label double, frequencies binary").collect())
-    if not rows:
+    found = (labelled.where(F.col(label).isNotNull()).select(F.col(text), F.col(label).cast("double"))
+             .mapInArrow(_frequency_rows, "label double, terms binary, shares binary").collect())
+    if not found:
         return NeighbourModel(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), 0.5)
-    labels = np.array([r["label"] for r in rows])
-    found = np.stack([np.frombuffer(r["frequencies"], dtype=np.float16) for r in rows]).astype(np.float32)
-    rarity = (np.log((1 + len(found)) / (1 + (found > 0).sum(0))) + 1).astype(np.float32)
+    labels, rows = np.array([r["label"] for r in found]), _Rows([(r["terms"], r["shares"]) for r in found])
+    rarity = rows.rarity()
     rarity[_STYLE:] *= _WORD_WEIGHT
-    projection = rarity[:, None] * main_axes(found * rarity, DIMENSIONS)
+    projection = rarity[:, None] * main_axes(rows, rarity, DIMENSIONS)
     model = NeighbourModel(projection, np.zeros((0, 1), np.float32), labels, float(labels.mean()))
-    return NeighbourModel(projection, model.project(found), labels, model.prior)
+    return NeighbourModel(projection, np.concatenate([model.project(block) for block in rows.blocks()]), labels, model.prior)
 
 
 def _scores(batches: Iterator[pa.RecordBatch], model: NeighbourModel) -> Iterator[pa.RecordBatch]:
