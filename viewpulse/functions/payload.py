@@ -8,10 +8,16 @@ override rule between payloads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 END_MARK = "end of payload"
+_ENTRIES = "array<struct<name: string, value: variant>>"
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a key, of which the last value counts; by default they are invalid."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _whole_value(text: Column) -> Column:
@@ -67,3 +73,31 @@ def flattened_candidates(name: str) -> list[tuple[str, ...]]:
         if ch == "_" and 0 < i < len(name) - 1:
             paths.append((name[:i], name[i + 1:]))
     return paths
+
+
+def flattened_entries(top: Column) -> Column:
+    """``[(name, value)]`` of a map from keys to VARIANT values, objects flattened one level deep; none for NULL."""
+
+    def expand(entry: Column) -> Column:
+        inner = F.try_variant_get(entry["value"], "$", "map<string,variant>")
+        nested = F.transform(F.map_entries(inner), lambda sub: F.struct(F.concat(entry["key"], F.lit("_"), sub["key"]).alias("name"), sub["value"].alias("value")))
+        single = F.array(F.struct(entry["key"].alias("name"), entry["value"].alias("value")))
+        return F.when(is_object_value(entry["value"]), nested).otherwise(single)
+
+    return F.coalesce(F.flatten(F.transform(F.map_entries(top), expand)), F.array().cast(_ENTRIES))
+
+
+def last_of_each_name(entries: Column) -> Column:
+    """``entries`` without those whose name comes again later."""
+    names = F.transform(entries, lambda e: e["name"])
+    last = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["name"]))
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last)
+
+
+def json_kind(value: Column) -> Column:
+    """What a VARIANT is in JSON: null, text, boolean, integer, fraction, array or struct."""
+    kind = F.schema_of_variant(value)
+    return (F.when(kind == "VOID", "null").when(kind == "STRING", "text").when(kind == "BOOLEAN", "boolean")
+            .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
+            .when(kind.isin("DOUBLE", "FLOAT") | F.startswith(kind, F.lit("DECIMAL")), "fraction")
+            .when(F.startswith(kind, F.lit("ARRAY")), "array").when(F.startswith(kind, F.lit("OBJECT")), "struct").otherwise("text"))

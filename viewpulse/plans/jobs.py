@@ -17,6 +17,7 @@ from viewpulse.operators.staging import named_events as conform_named
 from viewpulse.plans import pipeline as P
 from viewpulse.plans.schema_discovery import discover_event_schema as discover
 from viewpulse.session import run_folder
+from viewpulse.sources.changing_events import long_form, with_every_name
 from viewpulse.sources.events import explode_dump_files, flatten_events, malformed_payload_flags
 from viewpulse.sources.rosters import rejected_rows
 from viewpulse.sources.tables import read_table, write_table
@@ -56,6 +57,14 @@ def ingest_event_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return loaded.select(*DUMP_COLUMNS)
 
 
+def ingest_changing_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write beta events to a table with a column for every key that occurs; report its values in long form."""
+    path = f"{run_folder(spark, 'ingest-changing-events')}/raw/beta_events"
+    table = with_every_name(P.spread(P.source_table(spark, source_dir, "beta_events")), "record_id")
+    write_table(table, path, "replace")
+    return long_form(spark.read.parquet(path), "record_id")
+
+
 def ingest_talent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extract roster rows from HTML pages and replace the raw talent table."""
     path = f"{run_folder(spark, 'ingest-talent')}/raw/talent"

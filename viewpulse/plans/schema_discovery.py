@@ -1,9 +1,8 @@
 """Discovery of the columns and types that flattening produces.
 
-Each row's payloads are flattened in place (no shuffle of entries by row):
-the GEO payload's names are listed first, and a LOG entry only counts when
-GEO does not also produce that name, so each row contributes each name once
-with the value that wins.  Entries are then counted per name, with partial
+Each row's payloads are flattened in place (no shuffle of entries by row).
+Of entries with the same name only the last counts, GEO's after LOG's, so each
+row contributes each name once, with the value that wins.  Entries are then counted per name, with partial
 counts combined map-side, so only one small row per name and partition
 shuffles.
 """
@@ -13,53 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.functions.payload import parse_object
-
-_ENTRY = "array<struct<name: string, value: variant>>"
-
-
-def _flattened_entries(payload: Column) -> Column:
-    """``[(name, value)]`` of a parsed object, objects flattened one level deep."""
-    top = F.try_variant_get(payload, "$", "map<string,variant>")
-
-    def expand(entry: Column) -> Column:
-        inner = F.try_variant_get(entry["value"], "$", "map<string,variant>")
-        is_object = F.startswith(F.schema_of_variant(entry["value"]), F.lit("OBJECT"))
-        nested = F.transform(
-            F.map_entries(inner),
-            lambda sub: F.struct(F.concat(entry["key"], F.lit("_"), sub["key"]).alias("name"),
-                                 sub["value"].alias("value")))
-        single = F.array(F.struct(entry["key"].alias("name"), entry["value"].alias("value")))
-        return F.when(is_object, nested).otherwise(single)
-
-    return F.coalesce(F.flatten(F.transform(F.map_entries(top), expand)), F.array().cast(_ENTRY))
+from viewpulse.functions.payload import accept_repeated_keys, flattened_entries, json_kind, last_of_each_name, parse_object
 
 
 def _kind(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
-    return (F.when(kind == "VOID", "null")
-            .when(kind == "STRING", "text")
-            .when(kind == "BOOLEAN", "boolean")
-            .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-            .when(kind.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
-            .when(kind.isin("DOUBLE", "FLOAT") | F.startswith(kind, F.lit("DECIMAL")), "fraction")
-            .when(F.startswith(kind, F.lit("ARRAY")), "array")
-            .when(F.startswith(kind, F.lit("OBJECT")), "struct")
-            .otherwise("text"))
+    """As :func:`json_kind`; whole numbers too long for a bigint are integers too."""
+    return F.when(F.schema_of_variant(value).rlike(r"^DECIMAL\(\d+,0\)$"), "integer").otherwise(json_kind(value))
 
 
 def discover_event_schema(records: DataFrame, payloads: tuple[str, str] = ("LOG", "GEO"),
                           outer: tuple[str, ...] = ("ANONID", "source_file", "received_at")) -> DataFrame:
     """``column_name, type, present, non_null`` for every flattened name, sorted by name."""
+    accept_repeated_keys(records.sparkSession)
     first, last = payloads
     parsed = records.select(
         *[F.col(c) for c in outer], *[F.col(p) for p in payloads],
         *[parse_object(F.col(p)).alias(f"__{p}") for p in payloads])
-    last_entries = _flattened_entries(F.col(f"__{last}"))
-    first_entries = _flattened_entries(F.col(f"__{first}"))
-    last_names = F.transform(last_entries, lambda e: e["name"])
-    first_kept = F.filter(first_entries, lambda e: ~F.array_contains(last_names, e["name"]))
-    payload_entries = F.concat(last_entries, first_kept)
+    found = [flattened_entries(F.try_variant_get(F.col(f"__{p}"), "$", "map<string,variant>")) for p in (first, last)]
+    payload_entries = last_of_each_name(F.concat(*found))
     entries = parsed.select(F.explode(payload_entries).alias("e")).select(
         F.col("e.name").alias("column_name"), _kind(F.col("e.value")).alias("kind"))
     payload_stats = entries.groupBy("column_name").agg(

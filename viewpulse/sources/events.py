@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.columns import EVENT_FIELDS, PAYLOAD_COLUMNS
 from viewpulse.functions.payload import (
+    accept_repeated_keys,
     flattened_candidates,
     get_raw,
     is_number_value,
@@ -97,6 +98,7 @@ def flatten_events(records: DataFrame, fields: list[tuple[str, str]] | None = No
     small: parse each payload once, read every candidate key path once as a
     VARIANT, then assemble typed columns from those values.
     """
+    accept_repeated_keys(records.sparkSession)
     fields = fields or EVENT_FIELDS
     payloads = payloads or PAYLOAD_COLUMNS
     outer = [c for c in records.columns if c not in payloads]
@@ -150,6 +152,7 @@ def flatten_events(records: DataFrame, fields: list[tuple[str, str]] | None = No
 
 def malformed_payload_flags(records: DataFrame, payloads: list[str] | None = None) -> DataFrame:
     """Add ``bad_<payload>`` flags: text present but not a JSON object."""
+    accept_repeated_keys(records.sparkSession)
     payloads = payloads or PAYLOAD_COLUMNS
     return records.select(
         "*",
