@@ -20,7 +20,7 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _whole_value(text: Column) -> Column:
+def parse_value(text: Column) -> Column:
     """The text as a VARIANT when it is exactly one JSON value, else NULL.
 
     The parser stops after the first value.  Putting the text into an array before a mark shows
@@ -33,12 +33,12 @@ def _whole_value(text: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """The payload as a VARIANT when it is valid JSON holding an object, else NULL."""
-    return F.when(text.rlike(r"^\s*\{"), _whole_value(text))
+    return F.when(text.rlike(r"^\s*\{"), parse_value(text))
 
 
 def parse_array(text: Column) -> Column:
     """The text as a VARIANT when it is exactly one JSON array, else NULL."""
-    return F.when(text.rlike(r"^\s*\["), _whole_value(text))
+    return F.when(text.rlike(r"^\s*\["), parse_value(text))
 
 
 def _path(*keys: str) -> str:

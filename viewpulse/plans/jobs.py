@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.columns import CONTENT_COLUMNS
+from viewpulse.columns import CONTENT_COLUMNS, PAYLOAD_COLUMNS
 from viewpulse.operators import cleaning, dashboard, insights as insight_ops, quality
 from viewpulse.operators.mart import engagement_summary as build_mart
 from viewpulse.operators.staging import named_events as conform_named
@@ -19,6 +19,7 @@ from viewpulse.plans.schema_discovery import discover_event_schema as discover
 from viewpulse.session import run_folder
 from viewpulse.sources.changing_events import long_form, with_every_name
 from viewpulse.sources.events import explode_dump_files, flatten_events, malformed_payload_flags
+from viewpulse.sources.json_arrays import read_array_files
 from viewpulse.sources.rosters import rejected_rows
 from viewpulse.sources.tables import read_table, write_table
 
@@ -57,6 +58,14 @@ def ingest_event_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return loaded.select(*DUMP_COLUMNS)
 
 
+def load_array_files(spark: SparkSession, paths: str | list[str], events_table: str, quarantine_table: str) -> DataFrame:
+    """As :func:`load_event_files`, for files in storage of any size: each is read by many tasks."""
+    records, rejected = read_array_files(spark, paths, ["ANONID", *PAYLOAD_COLUMNS])
+    write_table(rejected, quarantine_table, "append")
+    write_table(flatten_events(records.drop("file")), events_table, "append")
+    return read_table(spark, events_table)
+
+
 def ingest_changing_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write beta events to a table with a column for every key that occurs; report its values in long form."""
     path = f"{run_folder(spark, 'ingest-changing-events')}/raw/beta_events"

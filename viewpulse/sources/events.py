@@ -20,9 +20,10 @@ from viewpulse.functions.payload import (
     get_raw,
     is_number_value,
     is_object_value,
-    parse_array,
     parse_object,
+    parse_value,
 )
+from viewpulse.sources.json_arrays import array_elements
 
 _PARSED = "__payload_{}"
 _PRESENT = "__present_{}"
@@ -171,17 +172,15 @@ def explode_dump_files(dumps: DataFrame, body: str = "body", keep: list[str] | N
 
     Returns ``(records, rejected)``: records carry the ``keep`` columns of
     their file; ``rejected`` lists the ``keep`` columns of rejected files.
-    Each file is parsed inside one task, so parallelism is per file.
+    Each file is parsed inside one task, one element at a time; :func:`read_array_files` spreads large files.
     """
     keep = keep if keep is not None else ["file_name"]
     record_keys = record_keys or ["ANONID", "LOG", "GEO"]
-    parsed = dumps.select(*keep, parse_array(F.col(body)).alias("__doc"))
-    accepted = parsed.where(F.col("__doc").isNotNull())
-    rejected = parsed.where(F.col("__doc").isNull()).select(*keep)
-    elements = accepted.select(
-        *keep,
-        F.explode(F.try_variant_get(F.col("__doc"), "$", "array<variant>")).alias("__rec"),
-    )
+    accept_repeated_keys(dumps.sparkSession)
+    parsed = dumps.select(*keep, F.transform(array_elements(F.col(body)), parse_value).alias("__records"))
+    whole = F.coalesce(F.forall("__records", lambda r: r.isNotNull()), F.lit(False))
+    rejected = parsed.where(~whole).select(*keep)
+    elements = parsed.where(whole).select(*keep, F.explode("__records").alias("__rec"))
     records = elements.select(
         *keep,
         *[F.try_variant_get(F.col("__rec"), f'$["{k}"]', "string").alias(k) for k in record_keys],
