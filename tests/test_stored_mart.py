@@ -14,6 +14,7 @@ from viewpulse.plans.merge import merge_into_mart, published_mart
 from viewpulse.plans.pipeline import publish_mart
 from viewpulse.streaming.daily import events_from_the_future, start_daily_views
 from viewpulse.streaming.ingest import RAW_EVENT_SCHEMA
+from viewpulse.streaming.mart import start_live_mart
 
 CONTENT = "SHARE_URL string, TITLE string, TYPE string"
 TALENT = "_ID string, NAME string, TYPE string"
@@ -35,10 +36,10 @@ def test_merge_updates_groups_and_leaves_the_rest(spark, scratch):
     day = "2024-05-01 10:00:00"
     merge = lambda rows, number: merge_into_mart(spark, f"{scratch}/mart", raw_events(spark, rows), content, talent, batch_id=number)
     merge([(f"c{i}", "10", day, day) for i in range(40)], 0)
-    before = files(f"{scratch}/mart")
+    before = set(published_mart(spark, f"{scratch}/mart").inputFiles())
     second = [("c1", "30", "2024-05-02 10:00:00", day), ("new", "5", day, day)]
     merge(second, 1)
-    after = files(f"{scratch}/mart")
+    after = set(published_mart(spark, f"{scratch}/mart").inputFiles())
     assert 1 <= len(before - after) <= 2 and len(before & after) > 10
     merge(second, 1)  # the same batch again, as after a failure
     got = {r["content_id"]: r for r in published_mart(spark, f"{scratch}/mart").collect()}
@@ -47,6 +48,33 @@ def test_merge_updates_groups_and_leaves_the_rest(spark, scratch):
     assert got["new"]["views"] == 1
 
 
+def test_readers_keep_their_version_and_a_failed_merge_changes_nothing(spark, scratch, monkeypatch):
+    content, talent = spark.createDataFrame([], CONTENT), spark.createDataFrame([], TALENT)
+    day, mart = "2024-05-01 10:00:00", f"{scratch}/mart"
+    merge = lambda rows: merge_into_mart(spark, mart, raw_events(spark, rows), content, talent)
+    views = lambda frame: sum(r["views"] for r in frame.collect())
+    merge([("c", "10", day, day)] * 3)
+    reading = published_mart(spark, mart)
+    with monkeypatch.context() as broken:
+        broken.setattr("viewpulse.sources.snapshots.json.dumps", lambda _: 1 / 0)  # as if it stopped just before publishing
+        with pytest.raises(ZeroDivisionError):
+            merge([("c", "10", day, day)])
+    assert views(published_mart(spark, mart)) == 3
+    merge([("c", "10", day, day)])
+    assert views(reading) == 3 and views(published_mart(spark, mart)) == 4
+
+
+def test_batches_of_a_new_stream_are_merged(spark, scratch):
+    content, talent = spark.createDataFrame([], CONTENT), spark.createDataFrame([], TALENT)
+    time, landed = "2024-05-01 10:00:00", 0
+    for stream, batches in (("first", 3), ("first", 1), ("second", 2)):
+        for _ in range(batches):
+            raw_events(spark, [("c", "1", time, time)]).coalesce(1).write.mode("append").parquet(f"{scratch}/{stream}")
+            landed += 1
+        start_live_mart(spark, f"{scratch}/{stream}", content, talent, f"{scratch}/mart", f"{scratch}/log-{stream}", files_per_batch=1).awaitTermination()
+        assert published_mart(spark, f"{scratch}/mart").first()["views"] == landed
+
+
 def test_reports_read_a_stored_mart(spark, data_root, scratch):
     source = f"{data_root}/sf0.001"
     published = publish_mart(spark, source, scratch)

@@ -3,7 +3,7 @@
 Each micro-batch is reduced to mart groups and merged into the stored mart,
 which rewrites only the buckets that hold those groups.  The stream itself
 keeps no state but its progress.  A batch replayed after a failure is
-recognised by its id and changes nothing twice.
+recognised by its id and its stream, and changes nothing twice.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ def start_live_mart(spark: SparkSession, landing_dir: str, content: DataFrame, t
     tables.  :func:`viewpulse.plans.merge.published_mart` reads the result.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_mart(batch.sparkSession, mart_path, batch, content, talent, buckets, batch_id)
+        # The query's id is kept in its checkpoint: it survives restarts, and a new checkpoint has another.
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
+        merge_into_mart(batch.sparkSession, mart_path, batch, content, talent, buckets, batch_id, stream)
 
     writer = (landing_stream(spark, landing_dir, files_per_batch).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(merge))
