@@ -19,6 +19,7 @@ def spark() -> SparkSession:
                .config("spark.driver.memory", "8g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+               .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session

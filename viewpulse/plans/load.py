@@ -1,20 +1,26 @@
-"""The load job: raw tables, staging views, and a full rebuild of the mart.
+"""The load jobs: raw tables, staging views, and a full rebuild of the mart.
 
 Every raw table is replaced on each run (not appended), so a rerun over the
-same inputs leaves every table with the same rows.
+same inputs leaves every table with the same rows.  :func:`load_storage_folder` starts from
+the files as they were delivered and fills tables that the caller names.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from viewpulse.columns import CONTENT_COLUMNS
+from viewpulse.columns import CONTENT_COLUMNS, PAYLOAD_COLUMNS, TALENT_COLUMNS
 from viewpulse.operators.mart import engagement_summary
 from viewpulse.operators.staging import named_events, stage_content, stage_events, stage_talent
 from viewpulse.sources.catalogue import read_csv_text
 from viewpulse.sources.events import flatten_events
+from viewpulse.sources.json_arrays import read_array_files
+from viewpulse.sources.objects import empty_files
 from viewpulse.sources.rosters import extract_table_rows, roster_rows
-from viewpulse.sources.tables import read_table, write_table
+from viewpulse.sources.tables import point_table, read_table, write_contents, write_table
 
 
 def load_raw_tables(spark: SparkSession, events: DataFrame, catalogue_csv: str, pages: DataFrame,
@@ -50,3 +56,38 @@ def run_engagement_load(spark: SparkSession, events: DataFrame, catalogue_csv: s
     paths = load_raw_tables(spark, events, catalogue_csv, pages, warehouse)
     views = publish_staging_views(spark, paths, view_prefix)
     return rebuild_mart(spark, views, f"{warehouse}/mart/engagement_summary")
+
+
+@dataclass(frozen=True)
+class TableNames:
+    """Names of the tables that a load fills, as ``table`` or ``database.table``."""
+
+    events: str = "raw_events"
+    content: str = "raw_content"
+    talent: str = "raw_talent"
+    mart: str = "engagement_summary"
+    rejected: str = "rejected_dump_files"
+
+
+def load_storage_folder(spark: SparkSession, folder: str, names: TableNames = TableNames()) -> DataFrame:
+    """Replace the raw tables with what the files in ``folder`` hold, and rebuild the mart from them; return the mart.
+
+    Event dumps are ``*.json``, catalogue exports ``*.csv``, rosters ``*.html``, at any depth.  A dump that is not exactly one JSON array adds
+    no rows and is listed in the table of rejected files.  All tables are written before the first name is pointed at its new contents,
+    so a run that fails leaves every table as it was, and a rerun leaves the same rows.
+    """
+    records, rejected = read_array_files(spark, folder, ["ANONID", *PAYLOAD_COLUMNS], "*.json")
+    empty = spark.createDataFrame([(name,) for name in empty_files(spark, folder, "*.json")], "file string")
+    pages = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.html").option("wholetext", "true").text(folder)
+             .select(F.xxhash64("_metadata.file_path").alias("page_id"), F.col("value").alias("html")))
+    contents = {
+        names.events: write_contents(flatten_events(records.drop("file")), names.events),
+        names.content: write_contents(read_csv_text(spark, folder, "*.csv").select(*CONTENT_COLUMNS), names.content),
+        names.talent: write_contents(roster_rows(extract_table_rows(pages)).select(*TALENT_COLUMNS), names.talent),
+        names.rejected: write_contents(rejected.union(empty), names.rejected),
+    }
+    events, content, talent = (spark.read.parquet(contents[n]) for n in (names.events, names.content, names.talent))
+    contents[names.mart] = write_contents(engagement_summary(named_events(events), content, talent), names.mart)
+    for name, location in contents.items():
+        point_table(spark, name, location)
+    return spark.table(names.mart)

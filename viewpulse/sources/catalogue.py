@@ -42,13 +42,16 @@ CSV_WRITE_OPTIONS: dict[str, str] = {
 }
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
     """Read a CSV export (file or folder of part files) with every column as text.
 
+    With a ``pattern``, all files in the folder and below whose names match it are read.
+
     Multi-line records make a file unsplittable, so parallelism is per file;
     exports written as several part files read in parallel.
     """
-    frame = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    within = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"} if pattern else {}
+    frame = spark.read.options(**CSV_READ_OPTIONS, **within).csv(path)
     return frame.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in frame.columns])
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,29 +22,24 @@ def read_objects(spark: SparkSession, root: str, pattern: str | None = None) ->
     relative = F.expr(f"substring(path, {len(qualified_root) + 2})")
     found = files.select(relative.alias("path"), F.col("length"), F.col("content"))
     # File scans skip zero-length files; list those from file metadata instead.
-    empty = _empty_files(spark, root, qualified_root, pattern)
+    empty = empty_files(spark, root, pattern)
     if not empty:
         return found
-    extra = spark.createDataFrame([(p, 0, bytearray()) for p in empty], "path string, length bigint, content binary")
+    extra = spark.createDataFrame([(p[len(qualified_root) + 1:], 0, bytearray()) for p in empty], "path string, length bigint, content binary")
     return found.unionByName(extra)
 
 
-def _empty_files(spark: SparkSession, root: str, qualified_root: str, pattern: str | None) -> list[str]:
-    import fnmatch
-
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
+def empty_files(spark: SparkSession, root: str, pattern: str | None = None) -> list[str]:
+    """Paths of the zero-length files under ``root`` whose names match ``pattern``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     listing = fs.listFiles(hadoop_path, True)
     out: list[str] = []
     while listing.hasNext():
         status = listing.next()
         name = status.getPath().getName()
-        if status.getLen() != 0 or name.startswith((".", "_")):
-            continue
-        if pattern and not fnmatch.fnmatch(name, pattern):
-            continue
-        out.append(status.getPath().toString()[len(qualified_root) + 1:])
+        if status.getLen() == 0 and not name.startswith((".", "_")) and fnmatch(name, pattern or "*"):
+            out.append(status.getPath().toString())
     return out
 
 

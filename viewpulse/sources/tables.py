@@ -3,10 +3,15 @@
 ``append`` creates the table or adds rows; ``replace`` swaps its contents;
 ``fail`` writes only if the table is absent or empty and raises otherwise.
 An unknown mode raises before anything is written.
+
+Tables of the session's catalogue are replaced by name: their new contents are
+written beside the old ones, and the name is then pointed at them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,3 +62,26 @@ def _align(frame: DataFrame, existing: DataFrame) -> DataFrame:
             for f in existing.schema.fields]
     extra = [F.col(f"`{c}`") for c in frame.columns if c not in set(existing.columns)]
     return frame.select(*cols, *extra)
+
+
+def _quoted(name: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
+def write_contents(frame: DataFrame, name: str) -> str:
+    """Write what the table ``name`` is to hold to a new folder of the warehouse, without touching the table."""
+    location = f"{frame.sparkSession.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name.replace('`', '')}.versions/{uuid.uuid4().hex}"
+    frame.write.parquet(location)
+    return location
+
+
+def point_table(spark: SparkSession, name: str, location: str) -> None:
+    """Let the table ``name`` (``table`` or ``database.table``) hold the Parquet files at ``location``; it is created if need be."""
+    place = location.replace("\\", "\\\\").replace("'", "\\'")
+    schema = spark.read.parquet(location).schema
+    if spark.catalog.tableExists(name) and spark.table(name).schema == schema:
+        spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{place}'")
+        spark.catalog.refreshTable(name)
+        return
+    spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
+    spark.sql(f"CREATE TABLE {_quoted(name)} USING parquet LOCATION '{place}'")
