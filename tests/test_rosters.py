@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from viewpulse.sources.rosters import extract_table_rows, rejected_rows, roster_rows, table_rows
+from viewpulse.sources.rosters import extract_table_rows, page_coverage, rejected_rows, roster_rows, table_rows
 
 PAGE = """<html><head><script>var t = "<table><tr><td>1</td><td>x</td><td>y</td><td>z</td></tr></table>";</script></head>
 <body><p>intro<p>more
@@ -44,3 +44,16 @@ def test_spark_extraction(spark):
     assert kept == {(1, "007"), (1, "010"), (1, "020")}
     rejected = sorted(r["n_values"] for r in rejected_rows(rows).collect())
     assert rejected == [3, 3, 3, 5]
+
+
+def test_blank_text_is_a_value():
+    row = lambda cells: table_rows(f"<table><tr><th>h</th></tr><tr>{cells}</tr></table>")[0]
+    assert row("<td>a<br> </td><td> </td><td></td>") == ["a", " ", " "]
+    assert row("<td> <b>x</b>\n</td>") == [" ", "\n"]
+
+
+def test_coverage_of_pages(spark):
+    nested = "<table><tr><td>h</td></tr><tr><td><table><tr><td>h</td></tr><tr><td>1</td><td>2</td><td>3</td><td>4</td></tr></table></td></tr></table>"
+    pages = spark.createDataFrame([(1, "a", PAGE), (2, "b", "<p>no table</p>"), (3, "c", None), (4, "d", nested)], "page_id long, file_name string, html string")
+    found = {r["page_id"]: tuple(r)[1:] for r in page_coverage(pages).collect()}
+    assert found == {1: ("a", 2, 7, 3, 4), 2: ("b", 0, 0, 0, 0), 3: ("c", 0, 0, 0, 0), 4: ("d", 2, 2, 1, 1)}

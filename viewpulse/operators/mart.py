@@ -17,7 +17,7 @@ partials let new event batches be merged into a stored mart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.columns import MART_COLUMNS, MART_DIMENSIONS
@@ -52,9 +52,9 @@ def join_dimensions(partials: DataFrame, content: DataFrame, talent: DataFrame)
     return partials.join(catalogue, "content_id", "left").join(roster, "talent_id", "left")
 
 
-def merge_partials(joined: DataFrame) -> DataFrame:
-    """Stored-mart form: the nine dimensions with additive partial measures."""
-    return joined.groupBy(*MART_DIMENSIONS).agg(
+def _added_up(partials: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Partial measures for each combination of ``dimensions``."""
+    return partials.groupBy(*dimensions).agg(
         F.sum("views").alias("views"),
         F.sum("duration_sum").alias("duration_sum"),
         F.sum("duration_count").alias("duration_count"),
@@ -63,13 +63,21 @@ def merge_partials(joined: DataFrame) -> DataFrame:
     )
 
 
+def merge_partials(joined: DataFrame) -> DataFrame:
+    """Stored-mart form: the nine dimensions with additive partial measures."""
+    return _added_up(joined, MART_DIMENSIONS)
+
+
+def _mean_duration() -> Column:
+    return F.when(F.col("duration_count") > 0, F.col("duration_sum") / F.col("duration_count")).cast("double")
+
+
 def finish_mart(partial_mart: DataFrame) -> DataFrame:
     """The published mart columns from partial measures."""
     return partial_mart.select(
         *MART_DIMENSIONS,
         F.col("views").cast("bigint").alias("views"),
-        F.when(F.col("duration_count") > 0, F.col("duration_sum") / F.col("duration_count"))
-        .cast("double").alias("avg_duration_seconds"),
+        _mean_duration().alias("avg_duration_seconds"),
         "first_seen", "last_seen",
     ).select(*MART_COLUMNS)
 
@@ -89,10 +97,28 @@ def combine_partial_marts(*marts: DataFrame) -> DataFrame:
     union = marts[0]
     for other in marts[1:]:
         union = union.unionByName(other)
-    return union.groupBy(*MART_DIMENSIONS).agg(
-        F.sum("views").alias("views"),
-        F.sum("duration_sum").alias("duration_sum"),
-        F.sum("duration_count").alias("duration_count"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )
+    return _added_up(union, MART_DIMENSIONS)
+
+
+def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """A single row for each ``key``, the least one, so that a join on it cannot multiply rows."""
+    rest = [c for c in rows.columns if c != key]
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*rest)).alias("row")).select(key, "row.*")
+
+
+def fill_content_types(partials: DataFrame) -> DataFrame:
+    """Give events without a content type the one that most events of the same content have; ties go to the least in binary order."""
+    typed = partials.where(F.col("content_id").isNotNull() & F.col("content_type").isNotNull())
+    counts = typed.groupBy("content_id", "content_type").agg(F.sum("views").alias("n"))
+    usual = counts.groupBy("content_id").agg(F.min_by("content_type", F.struct(-F.col("n"), "content_type")).alias("usual_type"))
+    filled = partials.join(usual, "content_id", "left").withColumn("content_type", F.coalesce("content_type", "usual_type"))
+    return _added_up(filled, EVENT_KEYS)
+
+
+def deduplicated_mart(partials: DataFrame, content: DataFrame, talent: DataFrame) -> DataFrame:
+    """A mart by event dimensions from partials of distinct events, in which each event counts once whatever repeats in the other tables."""
+    return (fill_content_types(partials)
+            .join(one_row_per_key(conform_content(content), "content_id"), "content_id", "left")
+            .join(one_row_per_key(conform_talent(talent), "talent_id"), "talent_id", "left")
+            .select(*EVENT_KEYS, "TITLE", "content_type_csv", "talent_name", "talent_type", F.col("views").cast("bigint").alias("views"),
+                    _mean_duration().alias("avg_duration_seconds"), "first_seen", "last_seen"))

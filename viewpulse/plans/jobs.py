@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.columns import CONTENT_COLUMNS, PAYLOAD_COLUMNS
-from viewpulse.operators import cleaning, dashboard, insights as insight_ops, quality
+from viewpulse.columns import CONTENT_COLUMNS, EVENT_FIELDS, PAYLOAD_COLUMNS
+from viewpulse.operators import cleaning, dashboard, insights as insight_ops, quality, viewers
+from viewpulse.operators.mart import deduplicated_mart, event_partials
 from viewpulse.operators.mart import engagement_summary as build_mart
 from viewpulse.operators.staging import named_events as conform_named
 from viewpulse.plans import pipeline as P
@@ -20,7 +21,7 @@ from viewpulse.session import run_folder
 from viewpulse.sources.changing_events import long_form, with_every_name
 from viewpulse.sources.events import explode_dump_files, flatten_events, malformed_payload_flags
 from viewpulse.sources.json_arrays import read_array_files
-from viewpulse.sources.rosters import rejected_rows
+from viewpulse.sources.rosters import page_coverage, rejected_rows
 from viewpulse.sources.tables import read_table, write_table
 
 # --- ingest ---------------------------------------------------------------
@@ -92,6 +93,39 @@ def engagement_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.mart(spark, source_dir)
 
 
+def _distinct_records(spark: SparkSession, source_dir: str, fields: set[str]) -> DataFrame:
+    """Event records flattened into ``fields``, with a key that repeated and re-delivered records share."""
+    keyed = P.spread(P.app_events(spark, source_dir).select("ANONID", *PAYLOAD_COLUMNS, viewers.record_key("ANONID", *PAYLOAD_COLUMNS).alias("record_key")))
+    return flatten_events(keyed, [f for f in EVENT_FIELDS if f[0] in fields])
+
+
+def deduplicated_engagement_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write a mart that counts each event record once, and fills missing content types from the same content."""
+    run = run_folder(spark, "deduplicated-mart")
+    records = _distinct_records(spark, source_dir, P.NAMED_EVENT_INPUTS)
+    named = conform_named(records.drop("ANONID", *PAYLOAD_COLUMNS).distinct())
+    write_table(event_partials(named), f"{run}/partials", "replace")
+    mart = deduplicated_mart(read_table(spark, f"{run}/partials"), P.content_catalog(spark, source_dir), P.talent(spark, source_dir))
+    write_table(mart, f"{run}/mart", "replace")
+    return read_table(spark, f"{run}/mart")
+
+
+def viewer_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = f"{run_folder(spark, 'viewer-sessions')}/moments"
+    events = viewers.viewer_events(_distinct_records(spark, source_dir, {"ANONID", "event", "timestamp", "content_id"}))
+    write_table(viewers.moments(events), path, "replace")
+    return viewers.join_pieces(read_table(spark, path))
+
+
+def viewer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    fields = [f for f in EVENT_FIELDS if f[0] in ("ANONID", "event", "timestamp")]
+    return viewers.viewer_retention(viewers.viewer_events(flatten_events(P.spread(P.app_events(spark, source_dir)), fields)))
+
+
+def talent_page_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return page_coverage(P.source_table(spark, source_dir, "talent_pages"))
+
+
 def clean_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.cleaned(spark, source_dir)
 

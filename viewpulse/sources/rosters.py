@@ -27,11 +27,6 @@ from viewpulse.columns import TALENT_COLUMNS
 
 # Elements that never have content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements in which a whitespace-only text node is kept even after a child element.
-_KEEPS_BLANK_TAIL = frozenset(
-    "a abbr acronym address applet b bdo big blockquote body button caption center cite code dd "
-    "del dfn div dt em font form h1 h2 h3 h4 h5 h6 i iframe ins label legend li map menu object "
-    "ol p pre q s samp small span strike strong td th tt u ul var".split())
 # Start tags that implicitly close open elements (tag -> closable tags).
 _CLOSED_BY = {
     "tr": {"tr", "td", "th"},
@@ -46,13 +41,12 @@ _SCOPE = {"table"}
 
 
 class _Node:
-    __slots__ = ("tag", "tr_children", "texts", "last_child_tag", "pending")
+    __slots__ = ("tag", "tr_children", "texts", "pending")
 
     def __init__(self, tag: str) -> None:
         self.tag = tag
         self.tr_children = 0
         self.texts: list[str] = []
-        self.last_child_tag: str | None = None
         self.pending: list[str] = []
 
 
@@ -63,6 +57,7 @@ class _RosterParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.stack: list[_Node] = []
         self.rows: list[list[str]] = []
+        self.tables = 0
         self._row_stack: list[tuple[_Node, list[str] | None]] = []
 
     # text handling -------------------------------------------------------
@@ -74,10 +69,7 @@ class _RosterParser(HTMLParser):
             text = "".join(node.pending)
             node.pending = []
             if node.tag == "td" and text:
-                blank = not text.strip(" \t\n\r\f")
-                if not (blank and node.last_child_tag is not None
-                        and node.last_child_tag not in _KEEPS_BLANK_TAIL):
-                    node.texts.append(text)
+                node.texts.append(text)
 
     def handle_data(self, data: str) -> None:
         if self.stack:
@@ -85,8 +77,6 @@ class _RosterParser(HTMLParser):
 
     def handle_comment(self, data: str) -> None:
         self._flush_text()
-        if self.stack:
-            self.stack[-1].last_child_tag = "#comment"
 
     # element handling ----------------------------------------------------
     def _in_table(self) -> bool:
@@ -103,8 +93,6 @@ class _RosterParser(HTMLParser):
             row_node, values = self._row_stack[-1]
             if self.stack and self.stack[-1] is row_node:
                 values.extend(node.texts)
-        if self.stack:
-            self.stack[-1].last_child_tag = node.tag
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self._flush_text()
@@ -118,9 +106,8 @@ class _RosterParser(HTMLParser):
                     break
                 depth -= 1
         if tag in _VOID:
-            if self.stack:
-                self.stack[-1].last_child_tag = tag
             return
+        self.tables += tag == "table"
         parent = self.stack[-1] if self.stack else None
         node = _Node(tag)
         if tag == "tr":
@@ -162,6 +149,24 @@ def table_rows(html: str | None) -> list[list[str]]:
     return parser.finish()
 
 
+def page_coverage(pages: DataFrame, width: int = len(TALENT_COLUMNS)) -> DataFrame:
+    """Per page, to spot changes of layout: ``page_id, file_name, tables_found, rows_considered, rows_kept, rows_rejected``.
+
+    Kept are rows with ``width`` values, as :func:`roster_rows` keeps them.
+    """
+    def counted(html: pa.Array) -> pa.Array:
+        found = []
+        for text in html.to_pylist():
+            parser = _RosterParser()
+            parser.feed(text or "")
+            kept = sum(len(values) == width for values in parser.finish())
+            found.append({"tables_found": parser.tables, "rows_considered": len(parser.rows), "rows_kept": kept, "rows_rejected": len(parser.rows) - kept})
+        return pa.array(found, pa.struct([(n, pa.int64()) for n in ("tables_found", "rows_considered", "rows_kept", "rows_rejected")]))
+
+    counts = F.arrow_udf(counted, "tables_found long, rows_considered long, rows_kept long, rows_rejected long")
+    return pages.select("page_id", "file_name", counts("html").alias("found")).select("page_id", "file_name", "found.*")
+
+
 _ROW_SCHEMA = "page_id BIGINT, row_number INT, cells ARRAY<STRING>, n_values INT"
 
 
