@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_bytes
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,9 +65,12 @@ def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
 
 
-def texts_without_personal_data(spark: SparkSession, source_dir: str, key: bytes = b"documents") -> DataFrame:
-    """Every document with surrogates for personal data and secrets."""
-    return replace_personal_data(source_table(spark, source_dir, "documents").select("doc_id", "text"), key)
+def texts_without_personal_data(spark: SparkSession, source_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with surrogates for personal data and secrets.
+
+    Whoever has the ``key`` can tell whose surrogate is whose.  Without one, a new key is drawn and forgotten: other runs give other surrogates.
+    """
+    return replace_personal_data(source_table(spark, source_dir, "documents").select("doc_id", "text"), key or token_bytes(32))
 
 
 def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:

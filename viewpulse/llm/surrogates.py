@@ -4,7 +4,8 @@ The surrogate of an entity depends only on a secret key and the entity's plain f
 same wherever and however the entity is written.  Digits become digits, letters become letters of the
 same case and script, card numbers keep their check digit, and given names keep their gender.  Where two
 entities would get the same surrogate, or a surrogate is itself an entity of the corpus, the later
-one draws again; only those exceptions travel as a table.
+one draws again; only those exceptions travel as a table.  Tables written on the way hold entities and surrogates
+sealed with the key, never in clear.
 
 Persons are known by a title before their name, and then wherever a word of the name recurs in the text.
 Each word of a name has its own surrogate, so full names, surnames and given names of a person agree.
@@ -16,7 +17,7 @@ import hashlib
 import hmac
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from string import ascii_uppercase
 
 import pandas as pd
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.llm.tables import stored
+from viewpulse.llm.tables import free_name, stored
 
 # Given names by gender; the names of a list change places.
 GIVEN_NAMES = {
@@ -67,6 +68,7 @@ PATTERNS = {
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 _NAME_WORD = re.compile(rf"(?<![^\W_]){_NAME}")
 _MAY_HOLD = rf"[0-9@]|AKIA|ASIA|(?i:{_SECRET})|\b({_TITLE})\b"
+_A_VALUE = re.compile(r"(?![A-Za-z_][\w.]*\().*[^\W_]", re.S)  # not a masked value such as ***, nor a function call
 _VOWELS, _CONSONANTS = "aeiou", "bcdfghjklmnpqrstvwxyz"
 
 
@@ -78,6 +80,8 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     found, names = [], set()
     for match in _ENTITY.finditer(text):
         kind = match.lastgroup
+        if kind == "secret" and not _A_VALUE.match(match["value"]):
+            continue
         if kind == "person":
             words = list(_NAME_WORD.finditer(text, *match.span("name")))
             names.update(word[0].lower() for word in words if len(word[0]) > 1)
@@ -151,6 +155,9 @@ def surrogate(kind: str, form: str, key: bytes, attempt: int = 0) -> str:
             out = "".join(_other_letter(c, draws) if c.isalpha() else c for c in form)
             if out not in _LISTED:
                 return out
+    if kind in ("email", "secret"):
+        # Short forms have few surrogates too.
+        form = (form[0] if form[0].isalnum() else "0") * (attempt // 4) + form
     kept = {"access_key": 4, "card": 1, "phone": 1}.get(kind, 0)
     hexadecimal = kind == "secret" and re.fullmatch("[0-9a-f]+", form)
     out = form[:kept]
@@ -166,6 +173,24 @@ def surrogate(kind: str, form: str, key: bytes, attempt: int = 0) -> str:
     return out
 
 
+def _keystream(key: bytes, tag: bytes, length: int) -> bytes:
+    blocks = (hmac.new(key, b"stream" + tag + i.to_bytes(4, "big"), hashlib.sha256).digest() for i in range(-(-length // 32)))
+    return b"".join(blocks)[:length]
+
+
+def sealed(text: str, key: bytes) -> str:
+    """``text`` encrypted with the key.  Equal texts stay equal, so that sealed ones can be grouped and joined."""
+    data = text.encode()
+    tag = hmac.new(key, b"tag" + data, hashlib.sha256).digest()[:16]
+    return (tag + bytes(a ^ b for a, b in zip(data, _keystream(key, tag, len(data))))).hex()
+
+
+def opened(code: str, key: bytes) -> str:
+    """The text that was :func:`sealed`."""
+    tag, data = (raw := bytes.fromhex(code))[:16], raw[16:]
+    return bytes(a ^ b for a, b in zip(data, _keystream(key, tag, len(data)))).decode()
+
+
 def _rendered(kind: str, value: str, form: str) -> str:
     """A plain form in the spelling of ``value``."""
     if kind in ("card", "phone"):
@@ -177,22 +202,22 @@ def _rendered(kind: str, value: str, form: str) -> str:
     return form
 
 
-def _detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _detect(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [(i, kind, plain(kind, text[start:end]))
                 for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for start, end, kind in entities(text)]
-        yield pa.RecordBatch.from_pylist([dict(zip(("doc_id", "kind", "form"), r)) for r in dict.fromkeys(rows)],
+        yield pa.RecordBatch.from_pylist([{"doc_id": i, "kind": kind, "form": sealed(form, key)} for i, kind, form in dict.fromkeys(rows)],
                                          pa.schema([("doc_id", batch.schema.field(0).type), ("kind", pa.string()), ("form", pa.string())]))
 
 
 def _exceptions(found: DataFrame, key: bytes) -> DataFrame:
-    """``kind, form, drawn`` of the entities that cannot have the first surrogate drawn for them."""
+    """``kind, form, drawn`` of the entities that cannot have the first surrogate drawn for them; all forms are sealed."""
     def draw(kinds: pd.Series, forms: pd.Series, attempts: pd.Series) -> pd.Series:
-        return pd.Series([surrogate(k, f, key, a) for k, f, a in zip(kinds, forms, attempts)], dtype=object)
+        return pd.Series([sealed(surrogate(k, opened(f, key), key, a), key) for k, f, a in zip(kinds, forms, attempts)], dtype=object)
 
     drawn = F.pandas_udf(draw, "string")
     known = stored(found.select("kind", "form").distinct(), "entities")
-    drawing = known.where((F.col("kind") != "person") | ~F.col("form").isin(*_LISTED))
+    drawing = known.where((F.col("kind") != "person") | ~F.col("form").isin(*[sealed(name, key) for name in _LISTED]))
     open_, given, exceptions, attempt = drawing, known.select("kind", F.col("form").alias("drawn")), None, 0
     while True:
         tried = stored(open_.select("kind", "form", drawn("kind", "form", F.lit(attempt)).alias("drawn")), "surrogates")
@@ -216,15 +241,16 @@ def replace_personal_data(documents: DataFrame, key: bytes, text: str = "text")
     documents = documents.drop("replaced")
     suspect = F.col(text).rlike(_MAY_HOLD)
     found = stored(documents.where(suspect).select("doc_id", F.col(text)).mapInArrow(
-        _detect, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, kind string, form string"), "entities-found")
+        partial(_detect, key=key), f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, kind string, form string"), "entities-found")
     held = found.join(_exceptions(found, key), ["kind", "form"])
-    held = stored(held.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.array("kind", "form", "drawn")).alias("_drawn")), "surrogate-exceptions")
+    owner, drawn, new = (free_name(documents, n) for n in ("exceptions_of", "exceptions", "rewritten"))
+    held = stored(held.groupBy(F.col("doc_id").alias(owner)).agg(F.collect_list(F.array("kind", "form", "drawn")).alias(drawn)), "surrogate-exceptions")
 
     def rewrite(texts: pd.Series, exceptions: pd.Series) -> pd.DataFrame:
         out, counts = [], []
         for value, special in zip(texts, exceptions):
             parts, at, count = [], 0, 0
-            other = {(k, f): d for k, f, d in special} if special is not None else {}
+            other = {(k, opened(f, key)): opened(d, key) for k, f, d in special} if special is not None else {}
             for start, end, kind in entities(value) if value else ():
                 form = plain(kind, value[start:end])
                 parts += [value[at:start], _rendered(kind, value[start:end], other.get((kind, form)) or surrogate(kind, form, key))]
@@ -233,7 +259,7 @@ def replace_personal_data(documents: DataFrame, key: bytes, text: str = "text")
             counts.append(count)
         return pd.DataFrame({"text": pd.Series(out, dtype=object), "replaced": counts})
 
-    changed = F.pandas_udf(rewrite, "text string, replaced long")(F.when(suspect, F.col(text)), F.col("_drawn"))
-    joined = documents.join(held, documents["doc_id"].eqNullSafe(held["_id"]), "left").withColumn("_new", changed)
-    columns = [F.coalesce("_new.text", F.col(text)).alias(text) if c == text else F.col(f"`{c}`") for c in documents.columns]
-    return joined.select(*columns, F.col("_new.replaced").alias("replaced"))
+    changed = F.pandas_udf(rewrite, "text string, replaced long")(F.when(suspect, F.col(text)), F.col(drawn))
+    joined = documents.join(held, documents["doc_id"].eqNullSafe(held[owner]), "left").withColumn(new, changed)
+    columns = [F.coalesce(f"{new}.text", F.col(text)).alias(text) if c == text else F.col(f"`{c}`") for c in documents.columns]
+    return joined.select(*columns, F.col(f"{new}.replaced").alias("replaced"))
