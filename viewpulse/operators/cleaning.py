@@ -8,18 +8,21 @@ and ``content_type_csv`` repeats the (filled) event content type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.columns import CLEAN_COLUMNS, FACETS, FILL_LABELS
 from viewpulse.operators.numbering import number_rows
 
 
-def _filled(mart: DataFrame) -> DataFrame:
+def _duration() -> Column:
+    return F.nanvl(F.col("avg_duration_seconds"), F.lit(None).cast("double"))
+
+
+def _filled(mart: DataFrame, mean: Column, *periods: str) -> DataFrame:
     """Mart rows with fills applied, before any row is dropped."""
-    duration = F.nanvl(F.col("avg_duration_seconds"), F.lit(None).cast("double"))
-    overall_mean = mart.select(F.avg(duration)).scalar()
     return mart.select(
+        *periods,
         F.coalesce(F.col("app_os"), F.lit(FILL_LABELS["app_os"])).alias("app_os"),
         F.coalesce(F.col("content_id"), F.lit(FILL_LABELS["content_id"])).alias("content_id"),
         F.coalesce(F.col("TITLE"), F.lit(FILL_LABELS["title"])).alias("title"),
@@ -28,17 +31,24 @@ def _filled(mart: DataFrame) -> DataFrame:
         F.coalesce(F.col("country_name"), F.lit(FILL_LABELS["country_name"])).alias("country_name"),
         F.coalesce(F.col("city"), F.lit(FILL_LABELS["city"])).alias("city"),
         F.coalesce(F.col("views"), F.lit(0).cast("bigint")).alias("views"),
-        F.coalesce(duration, overall_mean).alias("avg_duration_seconds"),
+        F.coalesce(_duration(), mean).alias("avg_duration_seconds"),
         "first_seen", "last_seen",
     )
 
 
 def clean_summary(mart: DataFrame) -> DataFrame:
     """The cleaned mart (twelve columns), one row per kept mart row."""
-    filled = _filled(mart).where(F.col("views") >= 0)
+    filled = _filled(mart, mart.select(F.avg(_duration())).scalar()).where(F.col("views") >= 0)
     return filled.withColumn("content_type_csv", F.col("content_type")).select(*CLEAN_COLUMNS)
 
 
+def clean_periods(mart: DataFrame, period: str) -> DataFrame:
+    """As :func:`clean_summary` for a mart that keeps periods apart: each is cleaned as if it were the whole mart."""
+    means = mart.groupBy(period).agg(F.avg(_duration()).alias("period_mean"))
+    filled = _filled(mart.join(means, period), F.col("period_mean"), period).where(F.col("views") >= 0)
+    return filled.withColumn("content_type_csv", F.col("content_type")).select(period, *CLEAN_COLUMNS)
+
+
 def quality_row_counts(mart: DataFrame) -> DataFrame:
     """Rows before and after cleaning, rows removed and the percent removed."""
     counts = mart.agg(

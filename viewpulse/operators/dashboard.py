@@ -47,9 +47,9 @@ def viewed_content(rows: DataFrame) -> DataFrame:
     return rows.where((F.col("views") > 0) & F.col("title").isNotNull())
 
 
-def summary_kpis(rows: DataFrame) -> DataFrame:
-    """Total views, distinct content, mean duration and distinct talent (exact)."""
-    return rows.agg(
+def summary_kpis(rows: DataFrame, *periods: str) -> DataFrame:
+    """Total views, distinct content, mean duration and distinct talent (exact), for each of the ``periods`` if there are any."""
+    return rows.groupBy(*periods).agg(
         F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("total_views"),
         F.count_distinct("content_id").alias("unique_content"),
         F.avg("avg_duration_seconds").alias("avg_duration"),
@@ -57,6 +57,19 @@ def summary_kpis(rows: DataFrame) -> DataFrame:
     )
 
 
+def weekly_growth(kpis: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Each KPI of each week beside the week before: ``week, kpi, value, previous, pct_of_previous``.
+
+    ``weeks`` lists all weeks with events; one without KPIs counts 0, and has no mean duration.
+    """
+    value = lambda name: F.col(name) if name == "avg_duration" else F.coalesce(name, F.lit(0))
+    names = [c for c in kpis.columns if c != "week"]
+    values = weeks.join(kpis, "week", "left").select("week", *[value(n).cast("double").alias(n) for n in names]).unpivot("week", names, "kpi", "value")
+    order = Window.partitionBy("kpi").orderBy("week")  # a row for each week
+    before = F.when(F.lag("week").over(order) == F.date_sub("week", 7), F.lag("value").over(order))
+    return values.withColumn("previous", before).withColumn("pct_of_previous", F.try_divide("value", "previous") * 100)
+
+
 # Nominal sketch size for approximate distinct counts: exact below it, and a
 # relative standard error of about 1/sqrt(size) above it.
 SKETCH_LG_ENTRIES = 14

@@ -27,9 +27,12 @@ EVENT_KEYS: list[str] = ["content_id", "talent_id", "content_type", "country_nam
 PARTIAL_MEASURES: list[str] = ["views", "duration_sum", "duration_count", "first_seen", "last_seen"]
 
 
-def event_partials(named: DataFrame) -> DataFrame:
-    """Per event-dimension combination: count, duration sum and count, first and last text."""
-    return named.groupBy(*EVENT_KEYS).agg(
+def event_partials(named: DataFrame, *periods: str) -> DataFrame:
+    """Per event-dimension combination: count, duration sum and count, first and last text.
+
+    ``periods`` name further columns to keep apart, such as a date.
+    """
+    return named.groupBy(*periods, *EVENT_KEYS).agg(
         F.count(F.lit(1)).alias("views"),
         F.sum("duration_seconds").alias("duration_sum"),
         F.count("duration_seconds").alias("duration_count"),
@@ -63,28 +66,28 @@ def _added_up(partials: DataFrame, dimensions: list[str]) -> DataFrame:
     )
 
 
-def merge_partials(joined: DataFrame) -> DataFrame:
+def merge_partials(joined: DataFrame, *periods: str) -> DataFrame:
     """Stored-mart form: the nine dimensions with additive partial measures."""
-    return _added_up(joined, MART_DIMENSIONS)
+    return _added_up(joined, [*periods, *MART_DIMENSIONS])
 
 
 def _mean_duration() -> Column:
     return F.when(F.col("duration_count") > 0, F.col("duration_sum") / F.col("duration_count")).cast("double")
 
 
-def finish_mart(partial_mart: DataFrame) -> DataFrame:
+def finish_mart(partial_mart: DataFrame, *periods: str) -> DataFrame:
     """The published mart columns from partial measures."""
     return partial_mart.select(
-        *MART_DIMENSIONS,
+        *periods, *MART_DIMENSIONS,
         F.col("views").cast("bigint").alias("views"),
         _mean_duration().alias("avg_duration_seconds"),
         "first_seen", "last_seen",
-    ).select(*MART_COLUMNS)
+    ).select(*periods, *MART_COLUMNS)
 
 
-def engagement_partials(named: DataFrame, content: DataFrame, talent: DataFrame) -> DataFrame:
+def engagement_partials(named: DataFrame, content: DataFrame, talent: DataFrame, *periods: str) -> DataFrame:
     """The mart in partial form, ready to store or to merge with later batches."""
-    return merge_partials(join_dimensions(event_partials(named), content, talent))
+    return merge_partials(join_dimensions(event_partials(named, *periods), content, talent), *periods)
 
 
 def engagement_summary(named: DataFrame, content: DataFrame, talent: DataFrame) -> DataFrame:
@@ -92,12 +95,12 @@ def engagement_summary(named: DataFrame, content: DataFrame, talent: DataFrame)
     return finish_mart(engagement_partials(named, content, talent))
 
 
-def combine_partial_marts(*marts: DataFrame) -> DataFrame:
+def combine_partial_marts(*marts: DataFrame, periods: tuple[str, ...] = ()) -> DataFrame:
     """Merge several partial marts (same grain) into one."""
     union = marts[0]
     for other in marts[1:]:
         union = union.unionByName(other)
-    return _added_up(union, MART_DIMENSIONS)
+    return _added_up(union, [*periods, *MART_DIMENSIONS])
 
 
 def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.columns import CONTENT_COLUMNS, EVENT_FIELDS, PAYLOAD_COLUMNS
+from viewpulse.functions.timestamps import parse_event_time, utc_date
 from viewpulse.operators import cleaning, dashboard, insights as insight_ops, quality, viewers
-from viewpulse.operators.mart import deduplicated_mart, event_partials
+from viewpulse.operators.mart import deduplicated_mart, engagement_partials, event_partials, finish_mart
 from viewpulse.operators.mart import engagement_summary as build_mart
 from viewpulse.operators.staging import named_events as conform_named
 from viewpulse.plans import pipeline as P
@@ -166,6 +167,17 @@ def summary_kpis_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.summary_kpis_approx(P.filtered(spark, source_dir))
 
 
+def weekly_kpi_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The headline KPIs of each week's own mart, compared with the week before."""
+    week = F.trunc(utc_date(parse_event_time(F.col("timestamp"))), "week")
+    named = P.named(spark, source_dir).withColumn("week", week).where(F.col("week").isNotNull())
+    path = f"{run_folder(spark, 'weekly-mart')}/mart"
+    write_table(engagement_partials(named, P.content_catalog(spark, source_dir), P.talent(spark, source_dir), "week"), path, "replace")
+    mart = finish_mart(read_table(spark, path), "week")
+    kpis = dashboard.summary_kpis(dashboard.known_rows(cleaning.clean_periods(mart, "week")), "week")
+    return dashboard.weekly_growth(kpis, mart.select("week").distinct())
+
+
 def talent_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.talent_stats(P.filtered(spark, source_dir))
 

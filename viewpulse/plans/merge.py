@@ -44,7 +44,7 @@ def merge_into_mart(spark: SparkSession, mart_path: str, raw_events: DataFrame,
     stored = read_snapshot(spark, mart_path, mart, touched)
     if stored is not None:
         batch = combine_partial_marts(stored, batch.drop("bucket")).withColumn("bucket", bucket)
-    replace_parts(batch, mart_path, "bucket", mart, {} if batch_id is None else {stream: batch_id})
+    replace_parts(batch.repartition("bucket"), mart_path, "bucket", mart, {} if batch_id is None else {stream: batch_id})
 
 
 def published_mart(spark: SparkSession, mart_path: str) -> DataFrame:

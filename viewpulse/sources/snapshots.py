@@ -49,9 +49,12 @@ def read_snapshot(spark: SparkSession, path: str, snapshot: Snapshot, parts: lis
 
 
 def replace_parts(frame: DataFrame, path: str, by: str, old: Snapshot, notes: dict[str, int]) -> None:
-    """Write ``frame`` as new files, a part for each value of its column ``by``, and publish them in place of the same parts of ``old``."""
+    """Write ``frame`` as new files, a part for each value of its column ``by``, and publish them in place of the same parts of ``old``.
+
+    Every task writes its rows of each part, so deal out small parts by ``by`` before.
+    """
     spark, name = frame.sparkSession, f"data-{uuid.uuid4().hex}"
-    frame.repartition(by).write.partitionBy(by).parquet(f"{path}/{name}")
+    frame.write.partitionBy(by).parquet(f"{path}/{name}")
     fs, written = _fs_and_path(spark, f"{path}/{name}")
     folders = [f.getPath().getName() for f in fs.listStatus(written) if f.isDirectory()]
     parts = {**old.parts, **{folder.partition("=")[2]: f"{name}/{folder}" for folder in folders}}
