@@ -61,6 +61,20 @@ def test_one_large_group_of_near_copies(spark):
     assert got.count() == 3999 and got.select("component_id").distinct().count() == 1
 
 
+def test_texts_made_of_common_passages(spark):
+    """Thousands of texts share most of their prefixes; each true pair is found nevertheless."""
+    rng = random.Random(11)
+    passages = [sentence(rng, 60) for _ in range(12)]
+    rows = []
+    for i in range(1500):
+        text = " ".join([*rng.sample(passages, 3), sentence(rng, 60)])
+        rows += [(2 * i, text), (2 * i + 1, edited(rng, text, 3))]
+    sets = {i: shingles(t, 3) for i, t in rows}
+    true = [i for i, _ in rows[::2] if 100 * len(sets[i] & sets[i + 1]) >= 85 * len(sets[i] | sets[i + 1])]
+    got = {r["doc_id"]: r["component_id"] for r in link_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()}
+    assert len(true) > 1400 and [i for i in true if got[i] != got[i + 1]] == []
+
+
 def test_empty_table_and_repeated_rows(spark):
     frame = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (2, "a b c d")], "doc_id long, text string")
     assert link_near_copies(frame.limit(0)).count() == 0

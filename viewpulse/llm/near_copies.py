@@ -1,8 +1,9 @@
 """Group documents that are near copies of one another, by the Jaccard index of their word shingles.
 
 Candidates come from an LSH forest: the MinHash signatures are sorted in several orders, and
-neighbours with a long common prefix are compared.  Where many signatures are alike, neighbours agree
-on a longer prefix, so the depth adapts to each region.  Documents that candidates connect form
+neighbours with a long common prefix are compared.  Where many different texts share a prefix, as those made of common
+passages do, a pair can have others between them in every order; these regions are sorted again by
+longer prefixes, in more orders.  Documents that candidates connect form
 neighbourhoods; within each, all shingle sets meet and every pair is judged exactly.  Texts with
 the same shingle set are one node throughout.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -36,7 +38,7 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
-def _describe(batches: Iterator[pa.RecordBatch], width: int, trees: int) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], width: int, hashes_kept: int) -> Iterator[pa.RecordBatch]:
     """Size, key and signature of each text's shingle set."""
     for batch in batches:
         for row, data, bounds in text_chunks(batch.column(1)):
@@ -44,10 +46,10 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int, trees: int) -> Iter
             sums = np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(1))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(row, len(bounds) - 1), pa.array(np.diff(first)), pa.array((sums[first[1:]] - sums[first[:-1]]).view(np.int64)),
-                 _binary(signatures(hashes, first, trees * DEPTH))], names=["doc_id", "n_shingles", "set_key", "signature"])
+                 _binary(signatures(hashes, first, hashes_kept))], names=["doc_id", "n_shingles", "set_key", "signature"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+def _neighbours(batches: Iterator[pa.RecordBatch], depth: int, least: float) -> Iterator[pa.RecordBatch]:
     """Pairs of near rows in signature order that share a prefix and look alike in the whole signature."""
     last = None
     for batch in batches:
@@ -59,7 +61,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.
         for gap in range(1, NEIGHBOURS + 1):
             begin = max(fresh - gap, 0)
             one, two = slice(begin, max(len(node) - gap, begin)), slice(begin + gap, max(len(node), begin + gap))
-            same = (tree[one] == tree[two]) & (order[one, :DEPTH] == order[two, :DEPTH]).all(1)
+            same = (tree[one] == tree[two]) & (order[one, :depth] == order[two, :depth]).all(1)
             alike = np.flatnonzero(same)
             alike = alike[(order[one][alike] == order[two][alike]).mean(1) >= least]
             yield pa.RecordBatch.from_arrays([pa.array(node[one][alike]), pa.array(node[two][alike])], names=["one", "two"])
@@ -114,6 +116,43 @@ def _judged(percent: int) -> Callable[[pa.Table], pa.Table]:
     return judge
 
 
+@dataclass(frozen=True)
+class Forest:
+    """Sorted orders of signatures in which similar texts share a prefix of ``depth`` hashes at least once, but for ``MISSED`` of them."""
+
+    depth: int
+    trees: int
+    least: float
+
+    @classmethod
+    def of_depth(cls, depth: int, likeness: float) -> Forest:
+        trees = math.ceil(math.log(MISSED) / math.log(1 - likeness ** depth)) if likeness < 1 else 1
+        return cls(depth, trees, likeness - 4 * math.sqrt(likeness * (1 - likeness) / (trees * depth)))
+
+    def regions(self, nodes: DataFrame) -> DataFrame:
+        """``node, tree, prefix`` where a node shares the prefix with another."""
+        step = 4 * self.depth
+        prefixes = F.array(*[F.xxhash64(F.substring("signature", 1 + step * t, step)) for t in range(self.trees)])
+        rows = nodes.select("node", F.posexplode(prefixes).alias("tree", "prefix"))
+        return rows.join(rows.groupBy("tree", "prefix").agg(F.count("*").alias("nodes")).where("nodes > 1"), ["tree", "prefix"])
+
+    def pairs(self, nodes: DataFrame, regions: DataFrame) -> DataFrame:
+        """Neighbours in each order that look alike."""
+        step = 4 * self.depth
+        rotated = F.expr(f"concat(substring(signature, 1 + {step} * tree), substring(signature, 1, {step} * tree))")
+        ordered = regions.join(nodes.select("node", "signature"), "node").select("tree", "node", rotated.alias("sorting"))
+        return (ordered.repartitionByRange("tree", "sorting").sortWithinPartitions("tree", "sorting", "node")
+                .mapInArrow(partial(_neighbours, depth=self.depth, least=self.least), "one long, two long"))
+
+
+def _mixed(regions: DataFrame, near: DataFrame) -> DataFrame:
+    """Nodes in regions with more members than are compared, which candidates have not connected with one another."""
+    group = F.coalesce("component", "node")
+    crowded = (regions.where(F.col("nodes") > NEIGHBOURS + 1).join(near, "node", "left").groupBy("tree", "prefix")
+               .agg(F.min(group).alias("least"), F.max(group).alias("most")).where("least < most").select("tree", "prefix"))
+    return regions.join(crowded, ["tree", "prefix"]).select("node").distinct()
+
+
 def link_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -123,27 +162,23 @@ def link_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) ->
     blank texts have no shingles and are linked with nothing.  Only ``doc_id`` and ``text`` are read;
     rows without a ``doc_id`` form no groups.
 
-    The forest has so many trees that a pair at the limit shares a prefix in none with a probability
-    below ``MISSED``.
+    A pair at the limit shares a prefix in no order with a probability below ``MISSED``.
     """
-    likeness = percent / 100
-    trees = math.ceil(math.log(MISSED) / math.log(1 - likeness ** DEPTH)) if likeness < 1 else 1
-    least = likeness - 4 * math.sqrt(likeness * (1 - likeness) / (trees * DEPTH))
+    forest, deeper = (Forest.of_depth(depth, percent / 100) for depth in (DEPTH, 2 * DEPTH))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marks = stored(texts.mapInArrow(partial(_describe, width=width, trees=trees),
-                                    "doc_id long, n_shingles long, set_key long, signature binary"), "shingle-marks")
+    described = "doc_id long, n_shingles long, set_key long, signature binary"
+    marks = stored(texts.mapInArrow(partial(_describe, width=width, hashes_kept=forest.trees * forest.depth), described), "shingle-marks")
     nodes = stored(marks.where("n_shingles > 0 and doc_id is not null").groupBy("set_key", "n_shingles")
                    .agg(F.min("doc_id").alias("node"), F.min_by("signature", "doc_id").alias("signature")), "shingle-nodes")
 
-    step = 4 * DEPTH
-    prefixes = F.array(*[F.xxhash64(F.substring("signature", 1 + step * t, step)) for t in range(trees)])
-    rows = nodes.select("node", F.posexplode(prefixes).alias("tree", "prefix"))
-    crowded = rows.groupBy("tree", "prefix").agg(F.count("*").alias("nodes")).where("nodes > 1").drop("nodes")
-    rotated = F.expr(f"concat(substring(signature, 1 + {step} * tree), substring(signature, 1, {step} * tree))")
-    ordered = rows.join(crowded, ["tree", "prefix"]).join(nodes.select("node", "signature"), "node").select("tree", "node", rotated.alias("sorting"))
-    pairs = (ordered.repartitionByRange("tree", "sorting").sortWithinPartitions("tree", "sorting", "node")
-             .mapInArrow(partial(_neighbours, least=least), "one long, two long"))
-    near = components(pairs)
+    regions = stored(forest.regions(nodes), "shared-prefixes")
+    near = components(forest.pairs(nodes, regions))
+    mixed = stored(_mixed(regions, near), "mixed-regions")
+    if not mixed.isEmpty():
+        again = texts.join(mixed, texts["doc_id"] == mixed["node"]).select("doc_id", "text")
+        again = again.mapInArrow(partial(_describe, width=width, hashes_kept=deeper.trees * deeper.depth), described)
+        again = stored(again.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "signature"), "deeper-signatures")
+        near = components(deeper.pairs(again, deeper.regions(again)).union(near))
 
     members = near.union(near.select("component", "component").distinct()).toDF("node", "near")
     members = stored(members.join(nodes.select("node", "n_shingles"), "node"), "near-members")
