@@ -141,7 +141,8 @@ class Forest:
         step = 4 * self.depth
         rotated = F.expr(f"concat(substring(signature, 1 + {step} * tree), substring(signature, 1, {step} * tree))")
         ordered = regions.join(nodes.select("node", "signature"), "node").select("tree", "node", rotated.alias("sorting"))
-        return (ordered.repartitionByRange("tree", "sorting").sortWithinPartitions("tree", "sorting", "node")
+        # Spark samples the range keys on its driver, so they are kept short.
+        return (ordered.repartitionByRange("tree", F.substring("sorting", 1, 64)).sortWithinPartitions("tree", "sorting", "node")
                 .mapInArrow(partial(_neighbours, depth=self.depth, least=self.least), "one long, two long"))
 
 
