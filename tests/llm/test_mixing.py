@@ -6,10 +6,11 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.llm.corpora import sentence, with_odd_rows
-from viewpulse.llm.mixing import mix_sources, mixed_documents, permuted, shard_counts, target_sizes, words_taken
+from viewpulse.llm.mixing import _cut, mix_sources, mixed_documents, permuted, shard_counts, target_sizes, words_taken
 
 
 def test_targets():
@@ -63,3 +64,8 @@ def test_nothing_to_mix(spark):
         sized, mixed = mix_sources(rows)
         assert [r["taken"] for r in words_taken(sized, mixed).collect()] == [0] * rows.count()
         assert mixed_documents(rows, sized, mixed).count() == 0
+
+
+def test_neighbouring_spans_stay_running_text():
+    text = "one  two\tthree four five"
+    assert list(_cut(pd.Series([text, text, None]), pd.Series([[(0, 2), (2, 1), (4, 1)], [(1, 3)], None]))) == ["one  two\tthree\nfive", "two\tthree four", None]

@@ -154,14 +154,23 @@ def words_taken(sized: DataFrame, mixed: DataFrame) -> DataFrame:
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """The parts of each text that its spans of words cover, with the spacing they have there."""
+    """The parts of each text that its spans of words cover, with the spacing they have there.
+
+    Spans that follow one another are one part; a line break stands between parts.
+    """
     word = re.compile(WORD)
 
     def cut(text: str | None, parts) -> str | None:
         if text is None:
             return None
         found = [m.span() for m in word.finditer(text)]
-        return "\n".join(text[found[first][0]:found[first + words - 1][1]] for first, words in parts)
+        joined: list[list[int]] = []
+        for first, words in parts:
+            if joined and joined[-1][1] == first:
+                joined[-1][1] += words
+            else:
+                joined.append([first, first + words])
+        return "\n".join(text[found[first][0]:found[end - 1][1]] for first, end in joined)
 
     return pd.Series([cut(t, s) for t, s in zip(texts, spans)], dtype=object)
 
