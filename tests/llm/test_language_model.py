@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import WORDS, with_odd_rows
 from viewpulse.llm import language_model
-from viewpulse.llm.language_model import DISCOUNTED, backoff_weights, good_turing, score_by_backoff, seen_probability
+from viewpulse.llm.language_model import DISCOUNTED, backoff_weights, good_turing, score_by_backoff, seen_probability, triple_discounts
 
 
 def tokens(text: str | None) -> list[str]:
@@ -39,7 +40,7 @@ def test_discounts_take_something_off():
 def test_scores_equal_plain_python(spark, monkeypatch, part_bytes):
     monkeypatch.setattr(language_model, "PART_BYTES", part_bytes)
     rng = random.Random(1)
-    rows = with_odd_rows([" ".join(rng.choice(WORDS) + str(rng.randrange(3)) for _ in range(rng.randrange(1, 60))) for _ in range(300)])
+    rows = with_odd_rows([" ".join(rng.choice(WORDS[:4 + i % 25]) + str(rng.randrange(3)) for _ in range(rng.randrange(1, 60))) for i in range(300)])
     frame = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, chunk string")
     got = {r["doc_id"]: r for r in score_by_backoff(frame, F.col("doc_id") % 5 == 1).collect()}
 
@@ -50,21 +51,34 @@ def test_scores_equal_plain_python(spark, monkeypatch, part_bytes):
     discounts = good_turing(np.array([sum(c == r for c in pairs.values()) for r in range(DISCOUNTED + 2)]))
     unigram = lambda w: (words[w] + 0.5) / (total + 0.5 * (vocabulary + 1))
     direct = {(h, w): discounts[min(c, DISCOUNTED + 1)] * c / (words[h] + 0.5) for (h, w), c in pairs.items()}
+    triples = Counter(p for t in learnt for p in zip(t, t[1:], t[2:])) + Counter(("</s>", *t[:2]) for t in learnt if len(t) > 1)
+    once = sum(c == 1 for c in triples.values())
+    discounts = triple_discounts(np.array([sum(c == r for c in triples.values()) for r in range(DISCOUNTED + 2)]), once)
+    direct |= {t: discounts[min(c, DISCOUNTED + 1)] * c / (pairs[t[:2]] + 0.5) for t, c in triples.items() if c > 1}
     followers = defaultdict(list)
-    for head, word in pairs:
-        followers[head].append(word)
+    for *head, word in direct:
+        followers[tuple(head)].append(word)
 
-    def probability(head: str, word: str) -> float:
-        if (head, word) in direct:
-            return direct[head, word]
-        return unigram(word) * (1 - sum(direct[head, w] for w in followers[head])) / (1 - sum(unigram(w) for w in followers[head]))
+    @cache
+    def weight(head: tuple[str, ...]) -> float:
+        return (1 - sum(direct[*head, w] for w in followers[head])) / (1 - sum(probability(*head[1:], w) for w in followers[head]))
+
+    def probability(*said: str) -> float:
+        if len(said) == 1:
+            return unigram(*said)
+        return direct[said] if said in direct else weight(said[:-1]) * probability(*said[1:])
+
+    assert sum(c > 1 for c in triples.values()) > 100 and once > 100
+    for head in list(followers)[::50]:
+        assert sum(probability(*head, w) for w in words) + probability(*head, "never said") == pytest.approx(1)
 
     assert set(got) == {i for i, _ in rows}
     for i, text in rows:
         said = tokens(text)
         assert (got[i]["held_out"], got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (i % 5 == 1, len(said), sum(w in words for w in said), total)
         assert got[i]["base_score"] == pytest.approx(sum(math.log10(unigram(w)) for w in said), rel=1e-9)
-        assert got[i]["score"] == pytest.approx(sum(math.log10(probability(h, w)) for h, w in zip(["</s>", *said], said)), rel=1e-9)
+        heads = zip(["</s>", *said], said, said[1:])
+        assert got[i]["score"] == pytest.approx(math.log10(probability("</s>", said[0])) + sum(math.log10(probability(*h)) for h in heads), rel=1e-9)
 
 
 def test_word_order_helps_on_held_out_texts(spark):

@@ -1,10 +1,18 @@
-"""Score texts by a bigram language model with Katz backoff.
+"""Score texts by a trigram language model with Katz backoff.
+
+A word after two others has the discounted frequency of the three in training; where they were not found
+together, its probability after the last one alone, times a backoff weight; and where that pair is new
+too, its own frequency, times the pair's weight.
 
 Texts are held as chunks of about a million tokens, each with its own numbering of words, so that what
 moves between tasks is one entry for each distinct word or word pair of a chunk.  Words and pairs are
 counted in tables partitioned by their hash, so a frequent word is no larger a task than a rare one.  With
 the counts back, each chunk scores the pairs that training has seen and adds up what they take from each
 preceding word; those sums meet once more to give the exact backoff weights of the pairs never seen.
+
+Triples that occur once in training count as not seen, so a triple matters only if both of its pairs occur
+twice or more.  Chunks send those that pass to the part of the triple's first two words, which thus has all
+that follows these words, and so their backoff weight.  It sends each text the sum of what triples change.
 """
 
 from __future__ import annotations
@@ -15,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from viewpulse.llm.shingles import mix, text_chunks, word_hashes
@@ -27,6 +35,9 @@ PART_BYTES = 8 << 20
 KEY_BYTES = 6  # of a hash: of a billion words or pairs, a few thousand share one
 KEY_MASK = np.uint64((1 << 8 * KEY_BYTES) - 1)
 DISCOUNTED = 5
+FOLLOWER_BYTES = 5  # tells apart the words that follow the same two
+TRIPLE_WIDTHS = (KEY_BYTES, 6, 6, 3, FOLLOWER_BYTES, 6, 4, 3, 2, 4)
+STATISTICS, TRIPLES = -1, -2  # in place of a chunk's number
 END = np.uint64(1)
 ROWS = "part int, chunk long, data array<binary>"
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
@@ -121,7 +132,7 @@ def _count_messages(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[p
 
 
 def _total_counts(parts: int) -> Callable[[pa.Table], pa.Table]:
-    """Total counts of a part's words or pairs, for each chunk that has them; statistics in a row of chunk -1.
+    """Total counts of a part's words or pairs, for each chunk that has them; statistics in a row of their own.
 
     The lowest bit of an answer tells one chunk for each word or pair that it speaks for it.
     """
@@ -129,14 +140,15 @@ def _total_counts(parts: int) -> Callable[[pa.Table], pa.Table]:
         table = table.sort_by("chunk")
         part, data = table["part"][0].as_py(), table["data"].to_pylist()
         keys = [_unpack(d[0], KEY_BYTES) for d in data]
-        _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        found, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         totals = np.bincount(place, weights=np.concatenate([_unpack(d[1], 4) for d in data])).astype(np.int64)
         answers = 2 * totals[place]
         answers[first] += 1
         edges = np.cumsum([0, *map(len, keys)])
         rows = [(part, chunk, [_pack(answers[a:b], 6)]) for chunk, a, b in zip(table["chunk"].to_pylist(), edges, edges[1:])]
-        about = np.array([totals.sum(), (totals > 0).sum()]) if part < parts else np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-        return pa.Table.from_batches([_batch([*rows, (part, -1, [about.astype(np.int64).tobytes()])])])
+        about = (np.array([totals.sum(), (totals > 0).sum(), totals[found == END].sum()]) if part < parts
+                 else np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3))
+        return pa.Table.from_batches([_batch([*rows, (part, STATISTICS, [about.astype(np.int64).tobytes()])])])
 
     return count
 
@@ -155,21 +167,66 @@ def good_turing(found: np.ndarray) -> np.ndarray:
     return out
 
 
+def triple_discounts(found: np.ndarray, once: int) -> np.ndarray:
+    """Discounts for triples, of which ``once`` occur a single time: those lose all of their count to the unseen."""
+    found = found.copy()
+    found[1] = once
+    out = good_turing(found)
+    out[1] = 0
+    return out
+
+
 def _unigram(count: np.ndarray, learnt_tokens: int, vocabulary: int) -> np.ndarray:
     """Word probability with half a count added, one unknown word included."""
     return (count + 0.5) / (learnt_tokens + 0.5 * (vocabulary + 1))
 
 
 def seen_probability(count: np.ndarray, head_count: np.ndarray, discounts: np.ndarray) -> np.ndarray:
-    """Discounted relative frequency of pairs; half a count of each preceding word is always left for the unseen."""
+    """Discounted relative frequency after the preceding words; half a count of these is always left for the unseen."""
     return discounts[np.minimum(count, DISCOUNTED + 1)] * count / (head_count + 0.5)
 
 
+def _triple_messages(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, trained: np.ndarray, known: np.ndarray,
+                     keys: np.ndarray, last: np.ndarray, place: np.ndarray, count: np.ndarray, parts: int) -> Iterator[tuple[int, list[bytes]]]:
+    """What each part needs to know of a chunk's triples: the first two words, which words follow them, and in which texts.
+
+    The first two words must occur twice in training.  Followers that can't form a repeated triple with them are
+    sent as one, without a name.  ``last`` is the second word of each pair.
+    """
+    later = np.ones(len(tokens), bool)
+    later[np.cumsum(lengths) - lengths] = False
+    later[1:] &= count[place[:-1]] > 1
+    at = np.flatnonzero(later)
+    if not len(at):
+        return
+    heads = np.unique(place[at - 1])
+    heads = heads[np.argsort(keys[heads], kind="stable")]
+    rank = np.empty(len(keys), np.int64)
+    rank[heads] = np.arange(len(heads))
+    named = count[place[at]] > 1
+    follower, owner = np.unique(rank[place[at - 1]] * (len(words) + 1) + np.where(named, tokens[at] + 1, 0), return_inverse=True)
+    said = np.bincount(owner[named & np.repeat(trained, lengths)[at]], minlength=len(follower))
+    paired = np.zeros(len(follower), np.int64)
+    paired[owner[named]] = count[place[at[named]]]
+    text, often = np.unique(owner * len(lengths) + np.repeat(np.arange(len(lengths)), lengths)[at], return_counts=True)
+    owner, text = text // len(lengths), text % len(lengths)
+    head, follower = follower // (len(words) + 1), follower % (len(words) + 1)
+    names = np.append(np.uint64(0), words)[follower]
+    for part, a, b in _spans(keys[heads], parts):
+        low, high = np.searchsorted(head, [a, b])
+        begin, end = np.searchsorted(owner, [low, high])
+        columns = (keys[heads[a:b]], count[heads[a:b]], known[last[heads[a:b]]], np.bincount(head[low:high] - a, minlength=b - a),
+                   names[low:high], paired[low:high], said[low:high], np.bincount(owner[begin:end] - low, minlength=high - low),
+                   text[begin:end], often[begin:end])
+        yield part, [_pack(c, width) for c, width in zip(columns, TRIPLE_WIDTHS)]
+
+
 def _score_seen(parts: int, learnt_tokens: int, vocabulary: int, discounts: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The texts of a chunk, scored but for backoff weights, and for each part what those need.
 
     That is, for the chunk's preceding words: the probabilities of seen pairs and of their second words
     added up, over the pairs that this chunk speaks for, and which texts ask how often for the weight.
+    Triples go to as many further parts.
     """
     def score(chunks: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = chunks["chunk"][0].as_py()
@@ -201,6 +258,8 @@ def _score_seen(parts: int, learnt_tokens: int, vocabulary: int, discounts: np.n
             low, high = np.searchsorted(asked, [a, b])
             rows.append((part, chunk, [_pack(words[heads[a:b]], KEY_BYTES), taken[:, a:b].tobytes(), _pack(asked[low:high] - a, 4),
                                        _pack(text[low:high], 2), _pack(often[low:high], 4)]))
+        rows += [(parts + part, chunk, data) for part, data in
+                 _triple_messages(words, tokens, lengths, trained, known, keys, second, place, count, parts)]
         return pa.Table.from_batches([_batch(rows)])
 
     return score
@@ -211,7 +270,11 @@ def backoff_weights(seen: np.ndarray, lower: np.ndarray) -> np.ndarray:
     return (1 - seen) / (1 - lower)
 
 
-def _weigh_unseen(table: pa.Table) -> pa.Table:
+def _weigh_unseen(parts: int, discounts: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    return lambda table: _weigh_pairs(table) if table["part"][0].as_py() < parts else _count_triples(table, discounts)
+
+
+def _weigh_pairs(table: pa.Table) -> pa.Table:
     """For each text, the logarithms of the backoff weights that it asks for, added up."""
     rows = list(zip(table["part"].to_pylist(), table["chunk"].to_pylist(), table["data"].to_pylist()))
     out, sent = [r for r in rows if len(r[2]) == 6], sorted((r for r in rows if len(r[2]) == 5), key=lambda r: r[1])
@@ -229,6 +292,64 @@ def _weigh_unseen(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_batch(out)]) if out else table.slice(0, 0)
 
 
+def _count_triples(table: pa.Table, discounts: np.ndarray) -> pa.Table:
+    """Count a part's triples and lay out what their own discounts are still needed for.
+
+    That is, for each two words with repeated triples: these triples' tokens by count, the words' own count, and the
+    followers' probabilities after one word.  Then for each chunk: which texts ask how often for which discount or
+    backoff weight, and what repeated triples otherwise change in a text's score.
+    """
+    table = table.sort_by("chunk")
+    part, data = table["part"][0].as_py(), table["data"].to_pylist()
+    column = lambda i: np.concatenate([_unpack(d[i], TRIPLE_WIDTHS[i]) for d in data])
+    heads, first, head = np.unique(column(0), return_index=True, return_inverse=True)
+    before, last = column(1)[first].astype(np.int64), column(2)[first].astype(np.int64)
+    head, names = np.repeat(head, column(3).astype(np.int64)), column(4)
+    _, first, triple = np.unique(mix(mix(heads[head]) + names), return_index=True, return_inverse=True)
+    total = np.bincount(triple, column(6)).astype(np.int64)
+    lower = seen_probability(column(5)[first].astype(np.int64), last[head[first]], discounts)
+    owner, repeated = head[first], total > 1
+    kind = np.minimum(total, DISCOUNTED + 1)
+    spoken = np.bincount((kind * len(heads) + owner)[repeated], total[repeated], (DISCOUNTED + 2) * len(heads)).reshape(-1, len(heads))
+    live = spoken.any(0)
+    asked = np.where(repeated, kind, np.where(live, DISCOUNTED + 1 + np.cumsum(live), 0)[owner])
+    change = np.zeros(len(total))
+    change[repeated] = np.log10(total[repeated] / (before[owner[repeated]] + 0.5) / lower[repeated])
+    out = [spoken[:, live].tobytes(), before[live].tobytes(), np.bincount(owner[repeated], lower[repeated], len(heads))[live].tobytes()]
+
+    triple, at = np.repeat(triple, column(7).astype(np.int64)), 0
+    for chunk, sent in zip(table["chunk"].to_pylist(), data):
+        text, often = _unpack(sent[8], 2).astype(np.int64), _unpack(sent[9], 4).astype(np.int64)
+        which, at = triple[at:at + len(text)], at + len(text)
+        which, text, often = (v[asked[which] > 0] for v in (which, text, often))
+        if len(which):
+            texts, place = np.unique(text, return_inverse=True)
+            wanted, where = np.unique(asked[which] * len(texts) + place, return_inverse=True)
+            out += [chunk.to_bytes(8, "little"), _pack(texts, 2), np.bincount(place, often * change[which]).tobytes(),
+                    _pack(wanted, 6), _pack(np.bincount(where, often), 4)]
+    found = np.bincount(np.minimum(total[repeated], DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+    about = np.append(found, total[repeated].sum()).astype(np.int64)
+    return pa.Table.from_batches([_batch([(part, TRIPLES, out), (part, STATISTICS, [about.tobytes()])])])
+
+
+def _weigh_triples(batches: Iterator[pa.RecordBatch], discounts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each text, what triples change in its score."""
+    known = np.log10(discounts, where=discounts > 0, out=np.zeros(len(discounts)))
+    for batch in batches:
+        for part, data in zip(batch.column(0).to_pylist(), batch.column(2)):
+            data = data.as_py()
+            before, lower = np.frombuffer(data[1], np.int64), np.frombuffer(data[2])
+            seen = discounts @ np.frombuffer(data[0]).reshape(len(discounts), -1) / (before + 0.5)
+            weights = np.concatenate([known, np.log10(backoff_weights(seen, lower))])
+            rows = []
+            for chunk, texts, change, wanted, often in zip(*(data[i::5] for i in range(3, 8))):
+                change, wanted = np.frombuffer(change), _unpack(wanted, 6).astype(np.int64)
+                change = change + np.bincount(wanted % len(change), _unpack(often, 4) * weights[wanted // len(change)], len(change))
+                rows.append((part, int.from_bytes(chunk, "little"), [texts, change.tobytes()]))
+            if rows:
+                yield _batch(rows)
+
+
 def _add_up(learnt_tokens: int) -> Callable[[pa.Table], pa.Table]:
     def add(table: pa.Table) -> pa.Table:
         rows = table.sort_by("part")["data"].to_pylist()
@@ -257,13 +378,22 @@ def score_by_backoff(documents: DataFrame, held_out: Column) -> DataFrame:
     parts = 1 + size // PART_BYTES
     chunks = stored(texts.mapInArrow(_tokenise, ROWS), "token-chunks")
     counts = stored(chunks.mapInArrow(partial(_count_messages, parts=parts), ROWS).groupBy("part").applyInArrow(_total_counts(parts), ROWS), "token-counts")
-    totals, found = np.zeros(2, np.int64), np.zeros(DISCOUNTED + 3, np.int64)
-    for row in counts.where("chunk = -1").select("part", "data").toLocalIterator():
+    totals, found = np.zeros(3, np.int64), np.zeros(DISCOUNTED + 3, np.int64)
+    for row in _statistics(counts):
         if row["part"] < parts:
             totals += np.frombuffer(row["data"][0], np.int64)
         else:
             found += np.frombuffer(row["data"][0], np.int64)
-    learnt, vocabulary = map(int, totals)
-    scored = (chunks.groupBy("chunk").cogroup(counts.where("chunk <> -1").groupBy("chunk"))
-              .applyInArrow(_score_seen(parts, learnt, vocabulary, good_turing(found)), ROWS))
-    return scored.groupBy("part").applyInArrow(_weigh_unseen, ROWS).groupBy("chunk").applyInArrow(_add_up(learnt), SCORES)
+    learnt, vocabulary, texts_learnt = map(int, totals)
+    discounts = good_turing(found)
+    seen = (chunks.groupBy("chunk").cogroup(counts.where(F.col("chunk") != STATISTICS).groupBy("chunk"))
+            .applyInArrow(_score_seen(parts, learnt, vocabulary, discounts), ROWS))
+    scored = stored(seen.groupBy("part").applyInArrow(_weigh_unseen(parts, discounts), ROWS), "text-scores")
+    repeated = sum((np.frombuffer(row["data"][0], np.int64) for row in _statistics(scored)), np.zeros(DISCOUNTED + 4, np.int64))
+    changes = scored.where(F.col("chunk") == TRIPLES).mapInArrow(
+        partial(_weigh_triples, discounts=triple_discounts(repeated[:-1], learnt - texts_learnt - int(repeated[-1]))), ROWS)
+    return scored.where("chunk > 0").union(changes).groupBy("chunk").applyInArrow(_add_up(learnt), SCORES)
+
+
+def _statistics(frame: DataFrame) -> Iterator[Row]:
+    return frame.where(F.col("chunk") == STATISTICS).select("part", "data").toLocalIterator()
