@@ -35,25 +35,39 @@ PART_BYTES = 8 << 20
 KEY_BYTES = 6  # of a hash: of a billion words or pairs, a few thousand share one
 KEY_MASK = np.uint64((1 << 8 * KEY_BYTES) - 1)
 DISCOUNTED = 5
+PLAIN, RISING, FEW = range(3)  # forms of packed numbers
 FOLLOWER_BYTES = 5  # tells apart the words that follow the same two
 TRIPLE_WIDTHS = (KEY_BYTES, 6, 6, 3, FOLLOWER_BYTES, 6, 4, 3, 2, 4)
+TRIPLE_FORMS = (RISING, PLAIN, FEW, PLAIN, FEW, PLAIN, PLAIN, PLAIN, PLAIN, PLAIN)
 STATISTICS, TRIPLES = -1, -2  # in place of a chunk's number
 END = np.uint64(1)
 ROWS = "part int, chunk long, data array<binary>"
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def _pack(values: np.ndarray, width: int) -> bytes:
-    """The lowest ``width`` bytes of whole numbers, place by place, compressed; their number comes first."""
-    places = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-    return len(values).to_bytes(4, "little") + pa.compress(places, codec="zstd", asbytes=True)
+def _pack(values: np.ndarray, width: int, form: int = PLAIN) -> bytes:
+    """The lowest ``width`` bytes of whole numbers, place by place, compressed; their form and number come first.
+
+    ``RISING`` numbers are kept as differences, and those that take ``FEW`` values as these and their places.
+    """
+    if form == FEW:
+        found, place = np.unique(values, return_inverse=True)
+        found = _pack(found, width, RISING)
+        return bytes([FEW]) + len(found).to_bytes(4, "little") + found + _pack(place, 3)
+    values = values.astype("<u8")
+    values = np.diff(values, prepend=np.uint64(0)) if form == RISING else values
+    places = values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return bytes([form]) + len(values).to_bytes(4, "little") + pa.compress(places, codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes, width: int) -> np.ndarray:
-    count = int.from_bytes(data[:4], "little")
+    form, count, data = data[0], int.from_bytes(data[1:5], "little"), data[5:]
+    if form == FEW:
+        return _unpack(data[:count], width)[_unpack(data[count:], 3).astype(np.int64)]
     out = np.zeros((count, 8), dtype=np.uint8)
-    out[:, :width] = np.frombuffer(pa.decompress(data[4:], count * width, codec="zstd", asbytes=True), dtype=np.uint8).reshape(width, -1).T
-    return out.view("<u8").ravel()
+    out[:, :width] = np.frombuffer(pa.decompress(data, count * width, codec="zstd", asbytes=True), dtype=np.uint8).reshape(width, -1).T
+    out = out.view("<u8").ravel()
+    return np.cumsum(out, dtype=np.uint64) if form == RISING else out
 
 
 def _batch(rows: list[tuple[int, int, list[bytes]]]) -> pa.RecordBatch:
@@ -127,7 +141,7 @@ def _count_messages(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[p
             for shift, keys, said in ((0, words, tokens), (parts, pairs, place)):
                 order = np.argsort(keys, kind="stable")
                 keys, counts = keys[order], np.bincount(said[learnt], minlength=len(keys))[order]
-                rows += [(shift + part, chunk, [_pack(keys[a:b], KEY_BYTES), _pack(counts[a:b], 4)]) for part, a, b in _spans(keys, parts)]
+                rows += [(shift + part, chunk, [_pack(keys[a:b], KEY_BYTES, RISING), _pack(counts[a:b], 4)]) for part, a, b in _spans(keys, parts)]
             yield _batch(rows)
 
 
@@ -191,7 +205,8 @@ def _triple_messages(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray,
     """What each part needs to know of a chunk's triples: the first two words, which words follow them, and in which texts.
 
     The first two words must occur twice in training.  Followers that can't form a repeated triple with them are
-    sent as one, without a name.  ``last`` is the second word of each pair.
+    sent as one, without a name, and counts of words only where a follower has one.  ``last`` is the second word of
+    each pair.
     """
     later = np.ones(len(tokens), bool)
     later[np.cumsum(lengths) - lengths] = False
@@ -211,14 +226,16 @@ def _triple_messages(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray,
     text, often = np.unique(owner * len(lengths) + np.repeat(np.arange(len(lengths)), lengths)[at], return_counts=True)
     owner, text = text // len(lengths), text % len(lengths)
     head, follower = follower // (len(words) + 1), follower % (len(words) + 1)
-    names = np.append(np.uint64(0), words)[follower]
+    names = np.append(np.uint64(0), words & np.uint64((1 << 8 * FOLLOWER_BYTES) - 1))[follower]
+    spoken = np.bincount(head, follower > 0, len(heads)) > 0
+    before, middle = count[heads] * spoken, known[last[heads]] * spoken
     for part, a, b in _spans(keys[heads], parts):
         low, high = np.searchsorted(head, [a, b])
         begin, end = np.searchsorted(owner, [low, high])
-        columns = (keys[heads[a:b]], count[heads[a:b]], known[last[heads[a:b]]], np.bincount(head[low:high] - a, minlength=b - a),
+        columns = (keys[heads[a:b]], before[a:b], middle[a:b], np.bincount(head[low:high] - a, minlength=b - a),
                    names[low:high], paired[low:high], said[low:high], np.bincount(owner[begin:end] - low, minlength=high - low),
                    text[begin:end], often[begin:end])
-        yield part, [_pack(c, width) for c, width in zip(columns, TRIPLE_WIDTHS)]
+        yield part, [_pack(*column) for column in zip(columns, TRIPLE_WIDTHS, TRIPLE_FORMS)]
 
 
 def _score_seen(parts: int, learnt_tokens: int, vocabulary: int, discounts: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -256,8 +273,8 @@ def _score_seen(parts: int, learnt_tokens: int, vocabulary: int, discounts: np.n
         asked, text = asked // len(ids), asked % len(ids)
         for part, a, b in _spans(words[heads], parts):
             low, high = np.searchsorted(asked, [a, b])
-            rows.append((part, chunk, [_pack(words[heads[a:b]], KEY_BYTES), taken[:, a:b].tobytes(), _pack(asked[low:high] - a, 4),
-                                       _pack(text[low:high], 2), _pack(often[low:high], 4)]))
+            rows.append((part, chunk, [_pack(words[heads[a:b]], KEY_BYTES, RISING), _pack(taken[:, a:b].ravel().view(np.uint64), 8),
+                                       _pack(asked[low:high] - a, 4), _pack(text[low:high], 2), _pack(often[low:high], 4)]))
         rows += [(parts + part, chunk, data) for part, data in
                  _triple_messages(words, tokens, lengths, trained, known, keys, second, place, count, parts)]
         return pa.Table.from_batches([_batch(rows)])
@@ -279,16 +296,17 @@ def _weigh_pairs(table: pa.Table) -> pa.Table:
     rows = list(zip(table["part"].to_pylist(), table["chunk"].to_pylist(), table["data"].to_pylist()))
     out, sent = [r for r in rows if len(r[2]) == 6], sorted((r for r in rows if len(r[2]) == 5), key=lambda r: r[1])
     if sent:
-        _, place = np.unique(np.concatenate([_unpack(d[0], KEY_BYTES) for _, _, d in sent]), return_inverse=True)
-        taken = np.concatenate([np.frombuffer(d[1]).reshape(2, -1) for _, _, d in sent], axis=1)
+        heads = [_unpack(d[0], KEY_BYTES) for _, _, d in sent]
+        _, place = np.unique(np.concatenate(heads), return_inverse=True)
+        taken = np.concatenate([_unpack(d[1], 8).view(np.float64).reshape(2, -1) for _, _, d in sent], axis=1)
         weights = np.log10(backoff_weights(*(np.bincount(place, t) for t in taken)))[place]
         at = 0
-        for part, chunk, (_, sums, asked, text, often) in sent:
+        for (part, chunk, (_, _, asked, text, often)), told in zip(sent, heads):
             asked = _unpack(asked, 4).astype(np.int64)
             if len(asked):
                 found, where = np.unique(_unpack(text, 2), return_inverse=True)
                 out.append((part, chunk, [_pack(found, 2), np.bincount(where, _unpack(often, 4) * weights[at + asked]).tobytes()]))
-            at += len(sums) // 16
+            at += len(told)
     return pa.Table.from_batches([_batch(out)]) if out else table.slice(0, 0)
 
 
@@ -302,8 +320,10 @@ def _count_triples(table: pa.Table, discounts: np.ndarray) -> pa.Table:
     table = table.sort_by("chunk")
     part, data = table["part"][0].as_py(), table["data"].to_pylist()
     column = lambda i: np.concatenate([_unpack(d[i], TRIPLE_WIDTHS[i]) for d in data])
-    heads, first, head = np.unique(column(0), return_index=True, return_inverse=True)
-    before, last = column(1)[first].astype(np.int64), column(2)[first].astype(np.int64)
+    heads, head = np.unique(column(0), return_inverse=True)
+    before, last = np.zeros((2, len(heads)), np.int64)
+    for counts, sent in ((before, column(1)), (last, column(2))):
+        counts[head[sent > 0]] = sent[sent > 0]
     head, names = np.repeat(head, column(3).astype(np.int64)), column(4)
     _, first, triple = np.unique(mix(mix(heads[head]) + names), return_index=True, return_inverse=True)
     total = np.bincount(triple, column(6)).astype(np.int64)
