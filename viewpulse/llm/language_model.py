@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from viewpulse.llm.shingles import mix, text_chunks, word_hashes
-from viewpulse.llm.tables import stored
+from viewpulse.llm.tables import stored, stored_by
 
 CHUNK_TOKENS = 1_250_000
 CHUNK_TEXTS = 60_000
@@ -396,7 +396,7 @@ def score_by_backoff(documents: DataFrame, held_out: Column) -> DataFrame:
     texts = texts.where("doc_id is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
-    chunks = stored(texts.mapInArrow(_tokenise, ROWS), "token-chunks")
+    chunks = stored_by(texts.mapInArrow(_tokenise, ROWS), "token-chunks", "chunk", parts)
     counts = stored(chunks.mapInArrow(partial(_count_messages, parts=parts), ROWS).groupBy("part").applyInArrow(_total_counts(parts), ROWS), "token-counts")
     totals, found = np.zeros(3, np.int64), np.zeros(DISCOUNTED + 3, np.int64)
     for row in _statistics(counts):

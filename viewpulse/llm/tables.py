@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from viewpulse.session import run_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
+MOST_BUCKETS = 50_000
 
 
 def word_count(text: Column) -> Column:
@@ -34,6 +37,19 @@ def free_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def stored_by(frame: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Like :func:`stored`, in buckets by ``key``: grouping by it then moves no rows.
+
+    The session's catalogue only knows the table until it has been opened; the files stay.
+    """
+    spark, table = frame.sparkSession, f"stored_{uuid4().hex}"
+    frame.write.bucketBy(min(buckets, MOST_BUCKETS), key).option("path", run_folder(spark, name)).saveAsTable(table, format="parquet")
+    opened = spark.table(table)
+    opened.schema
+    spark.sql(f"DROP TABLE {table}")
+    return opened
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """``frame`` written once to the session's shared folder and read back, which cuts its lineage."""
     spark = frame.sparkSession
