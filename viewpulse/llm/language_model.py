@@ -31,6 +31,7 @@ from viewpulse.llm.tables import stored, stored_by
 
 CHUNK_TOKENS = 1_250_000
 CHUNK_TEXTS = 60_000
+HELD_TEXTS = 2_000_000
 PART_BYTES = 8 << 20
 KEY_BYTES = 6  # of a hash: of a billion words or pairs, a few thousand share one
 KEY_MASK = np.uint64((1 << 8 * KEY_BYTES) - 1)
@@ -353,21 +354,31 @@ def _count_triples(table: pa.Table, discounts: np.ndarray) -> pa.Table:
 
 
 def _weigh_triples(batches: Iterator[pa.RecordBatch], discounts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For each text, what triples change in its score."""
+    """For each text, what triples change in its score, added up over the parts that a task reads."""
     known = np.log10(discounts, where=discounts > 0, out=np.zeros(len(discounts)))
+    sums: dict[int, np.ndarray] = {}
+
+    def told(part: int) -> pa.RecordBatch:
+        rows = [(part, chunk, [_pack(np.arange(len(s)), 2), s.tobytes()]) for chunk, s in sums.items()]
+        sums.clear()
+        return _batch(rows)
+
     for batch in batches:
         for part, data in zip(batch.column(0).to_pylist(), batch.column(2)):
             data = data.as_py()
             before, lower = np.frombuffer(data[1], np.int64), np.frombuffer(data[2])
             seen = discounts @ np.frombuffer(data[0]).reshape(len(discounts), -1) / (before + 0.5)
             weights = np.concatenate([known, np.log10(backoff_weights(seen, lower))])
-            rows = []
             for chunk, texts, change, wanted, often in zip(*(data[i::5] for i in range(3, 8))):
-                change, wanted = np.frombuffer(change), _unpack(wanted, 6).astype(np.int64)
-                change = change + np.bincount(wanted % len(change), _unpack(often, 4) * weights[wanted // len(change)], len(change))
-                rows.append((part, int.from_bytes(chunk, "little"), [texts, change.tobytes()]))
-            if rows:
-                yield _batch(rows)
+                chunk, texts, change = int.from_bytes(chunk, "little"), _unpack(texts, 2).astype(np.int64), np.frombuffer(change)
+                wanted = _unpack(wanted, 6).astype(np.int64)
+                total = sums.get(chunk, np.zeros(0))
+                sums[chunk] = total = np.append(total, np.zeros(max(texts[-1] + 1 - len(total), 0)))
+                total[texts] += change + np.bincount(wanted % len(change), _unpack(often, 4) * weights[wanted // len(change)], len(change))
+            if sum(map(len, sums.values())) >= HELD_TEXTS:
+                yield told(part)
+    if sums:
+        yield told(part)
 
 
 def _add_up(learnt_tokens: int) -> Callable[[pa.Table], pa.Table]:
