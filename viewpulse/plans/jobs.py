@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.columns import CONTENT_COLUMNS, EVENT_FIELDS, PAYLOAD_COLUMNS
 from viewpulse.functions.timestamps import parse_event_time, utc_date
-from viewpulse.operators import cleaning, dashboard, insights as insight_ops, quality, viewers
+from viewpulse.operators import cleaning, dashboard, insights as insight_ops, quality, related, viewers
 from viewpulse.operators.mart import deduplicated_mart, engagement_partials, event_partials, finish_mart
 from viewpulse.operators.mart import engagement_summary as build_mart
 from viewpulse.operators.staging import named_events as conform_named
@@ -123,6 +123,13 @@ def viewer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return viewers.viewer_retention(viewers.viewer_events(flatten_events(P.spread(P.app_events(spark, source_dir)), fields)))
 
 
+def related_content(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten items for each that most of its viewers also saw, by events of any name."""
+    fields = [f for f in EVENT_FIELDS if f[0] in ("ANONID", "event", "content_id")]
+    events = flatten_events(P.spread(P.app_events(spark, source_dir)), fields)
+    return related.related_content(events.where(F.col("event").isNotNull()))
+
+
 def talent_page_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return page_coverage(P.source_table(spark, source_dir, "talent_pages"))
 
