@@ -191,9 +191,14 @@ def triple_discounts(found: np.ndarray, once: int) -> np.ndarray:
     return out
 
 
-def _unigram(count: np.ndarray, learnt_tokens: int, vocabulary: int) -> np.ndarray:
-    """Word probability with half a count added, one unknown word included."""
-    return (count + 0.5) / (learnt_tokens + 0.5 * (vocabulary + 1))
+def half_counts(count: np.ndarray) -> np.ndarray:
+    """Counts with half a count added, in halves: whole numbers, which add up exactly and take little room."""
+    return 2 * count + 1
+
+
+def _unigram(halves: np.ndarray, learnt_tokens: int, vocabulary: int) -> np.ndarray:
+    """Probability of words by their half counts, one unknown word included."""
+    return halves / (2 * learnt_tokens + vocabulary + 1)
 
 
 def seen_probability(count: np.ndarray, head_count: np.ndarray, discounts: np.ndarray) -> np.ndarray:
@@ -242,8 +247,8 @@ def _triple_messages(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray,
 def _score_seen(parts: int, learnt_tokens: int, vocabulary: int, discounts: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The texts of a chunk, scored but for backoff weights, and for each part what those need.
 
-    That is, for the chunk's preceding words: the probabilities of seen pairs and of their second words
-    added up, over the pairs that this chunk speaks for, and which texts ask how often for the weight.
+    That is, for the chunk's preceding words: the probabilities of seen pairs and the half counts of their second
+    words added up, over the pairs that this chunk speaks for, and which texts ask how often for the weight.
     Triples go to as many further parts.
     """
     def score(chunks: pa.Table, answers: pa.Table) -> pa.Table:
@@ -256,7 +261,7 @@ def _score_seen(parts: int, learnt_tokens: int, vocabulary: int, discounts: np.n
         known[order], count[np.argsort(keys, kind="stable")] = told[:len(words)] >> 1, told[len(words):]
         speaks, count = (count & 1 == 1) & (count > 1), count >> 1
 
-        lower, begin = _unigram(known, learnt_tokens, vocabulary), np.cumsum(lengths) - lengths
+        lower, begin = _unigram(half_counts(known), learnt_tokens, vocabulary), np.cumsum(lengths) - lengths
         direct = seen_probability(count, known[first], discounts)
         logs = np.log10(np.where(count > 0, direct, lower[second]))
         texts = [ids.tobytes(), lengths.tobytes(), np.add.reduceat((known > 0)[tokens].astype(np.int64), begin).tobytes(),
@@ -268,13 +273,14 @@ def _score_seen(parts: int, learnt_tokens: int, vocabulary: int, discounts: np.n
         heads = order[needed[order]]
         at = np.empty(len(words), np.int64)
         at[heads] = np.arange(len(heads))
-        taken = np.stack([np.bincount(first[speaks], p[speaks], len(words))[heads] for p in (direct, lower[second])])
+        seen, halves = (np.bincount(first[speaks], p[speaks], len(words))[heads] for p in (direct, half_counts(known)[second]))
+        taken = np.stack([seen.view(np.uint64), halves.astype(np.uint64)])
         text = np.repeat(np.arange(len(ids)), lengths)[unseen]
         asked, often = np.unique(at[before[unseen]] * len(ids) + text, return_counts=True)
         asked, text = asked // len(ids), asked % len(ids)
         for part, a, b in _spans(words[heads], parts):
             low, high = np.searchsorted(asked, [a, b])
-            rows.append((part, chunk, [_pack(words[heads[a:b]], KEY_BYTES, RISING), _pack(taken[:, a:b].ravel().view(np.uint64), 8),
+            rows.append((part, chunk, [_pack(words[heads[a:b]], KEY_BYTES, RISING), _pack(taken[:, a:b].ravel(), 8),
                                        _pack(asked[low:high] - a, 4), _pack(text[low:high], 2), _pack(often[low:high], 4)]))
         rows += [(parts + part, chunk, data) for part, data in
                  _triple_messages(words, tokens, lengths, trained, known, keys, second, place, count, parts)]
@@ -288,19 +294,21 @@ def backoff_weights(seen: np.ndarray, lower: np.ndarray) -> np.ndarray:
     return (1 - seen) / (1 - lower)
 
 
-def _weigh_unseen(parts: int, discounts: np.ndarray) -> Callable[[pa.Table], pa.Table]:
-    return lambda table: _weigh_pairs(table) if table["part"][0].as_py() < parts else _count_triples(table, discounts)
+def _weigh_unseen(parts: int, learnt_tokens: int, vocabulary: int, discounts: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    return lambda table: (_weigh_pairs(table, learnt_tokens, vocabulary) if table["part"][0].as_py() < parts
+                          else _count_triples(table, discounts))
 
 
-def _weigh_pairs(table: pa.Table) -> pa.Table:
+def _weigh_pairs(table: pa.Table, learnt_tokens: int, vocabulary: int) -> pa.Table:
     """For each text, the logarithms of the backoff weights that it asks for, added up."""
     rows = list(zip(table["part"].to_pylist(), table["chunk"].to_pylist(), table["data"].to_pylist()))
     out, sent = [r for r in rows if len(r[2]) == 6], sorted((r for r in rows if len(r[2]) == 5), key=lambda r: r[1])
     if sent:
         heads = [_unpack(d[0], KEY_BYTES) for _, _, d in sent]
         _, place = np.unique(np.concatenate(heads), return_inverse=True)
-        taken = np.concatenate([_unpack(d[1], 8).view(np.float64).reshape(2, -1) for _, _, d in sent], axis=1)
-        weights = np.log10(backoff_weights(*(np.bincount(place, t) for t in taken)))[place]
+        seen, halves = np.concatenate([_unpack(d[1], 8).reshape(2, -1) for _, _, d in sent], axis=1)
+        lower = _unigram(np.bincount(place, halves), learnt_tokens, vocabulary)
+        weights = np.log10(backoff_weights(np.bincount(place, seen.view(np.float64)), lower))[place]
         at = 0
         for (part, chunk, (_, _, asked, text, often)), told in zip(sent, heads):
             asked = _unpack(asked, 4).astype(np.int64)
@@ -419,7 +427,7 @@ def score_by_backoff(documents: DataFrame, held_out: Column) -> DataFrame:
     discounts = good_turing(found)
     seen = (chunks.groupBy("chunk").cogroup(counts.where(F.col("chunk") != STATISTICS).groupBy("chunk"))
             .applyInArrow(_score_seen(parts, learnt, vocabulary, discounts), ROWS))
-    scored = stored(seen.groupBy("part").applyInArrow(_weigh_unseen(parts, discounts), ROWS), "text-scores")
+    scored = stored(seen.groupBy("part").applyInArrow(_weigh_unseen(parts, learnt, vocabulary, discounts), ROWS), "text-scores")
     repeated = sum((np.frombuffer(row["data"][0], np.int64) for row in _statistics(scored)), np.zeros(DISCOUNTED + 4, np.int64))
     changes = scored.where(F.col("chunk") == TRIPLES).mapInArrow(
         partial(_weigh_triples, discounts=triple_discounts(repeated[:-1], learnt - texts_learnt - int(repeated[-1]))), ROWS)
