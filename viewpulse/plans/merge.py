@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.columns import MART_DIMENSIONS
+from viewpulse.columns import EVENT_FIELDS, MART_DIMENSIONS
 from viewpulse.operators.mart import combine_partial_marts, engagement_partials, finish_mart
 from viewpulse.operators.staging import named_events
+from viewpulse.plans.pipeline import NAMED_EVENT_INPUTS
 from viewpulse.session import run_folder
 from viewpulse.sources.events import flatten_events
 from viewpulse.sources.snapshots import latest_snapshot, read_snapshot, replace_parts
@@ -35,7 +36,8 @@ def merge_into_mart(spark: SparkSession, mart_path: str, raw_events: DataFrame,
     mart = latest_snapshot(spark, mart_path)
     if batch_id is not None and mart.notes.get(stream, -1) >= batch_id:
         return
-    partials = engagement_partials(named_events(flatten_events(raw_events)), content, talent)
+    fields = [f for f in EVENT_FIELDS if f[0] in NAMED_EVENT_INPUTS]
+    partials = engagement_partials(named_events(flatten_events(raw_events, fields)), content, talent)
     work = run_folder(spark, "mart-merge")
     bucket = F.pmod(F.xxhash64(*MART_DIMENSIONS), F.lit(buckets)).cast("int")
     partials.withColumn("bucket", bucket).write.parquet(work)
