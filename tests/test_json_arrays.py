@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 import os
+import tracemalloc
 from contextlib import contextmanager
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from viewpulse.plans.jobs import load_array_files
-from viewpulse.sources.json_arrays import array_elements, read_array_files
+from viewpulse.sources.json_arrays import _split_arrays, array_elements, read_array_files
 
 TRICKY = ['}', '{', '"', '\\', '\\"', '],[', '},{"ANONID":"no record"}', "line\nbreak", "é 😀", '{"a":"\\\\"}', "", "[[[", "x" * 9000, "\\" * 7, ","]
 RECORDS = [{"ANONID": f"{i}", "LOG": TRICKY[i % len(TRICKY)], "GEO": None, "more": [i, {"deep": [{}]}]} for i in range(400)] + [{"LOG": "no id"}, {}]
@@ -60,6 +62,21 @@ def test_arrays_in_a_column(spark):
     assert {n for n, e in found.items() if e is None} == {*BAD, "null", "empty"} - {"late", "gap", "word"}
 
 
+def test_a_column_is_split_one_text_at_a_time():
+    text = json.dumps(RECORDS[:20])
+
+    def peak(count: int) -> int:
+        """Most bytes of Python objects while so many texts are split."""
+        column = pa.array([text] * count)
+        tracemalloc.start()
+        assert len(_split_arrays(column)) == count
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(400) < 2 * peak(4)
+
+
 def test_load_appends_good_files_and_lists_bad_ones(spark, scratch):
     os.makedirs(f"{scratch}/in")
     for name, text in (("good", '[{"ANONID":"a","LOG":"{\\"event\\":\\"play\\"}"}]'), ("bad", '[{"ANONID":"b"},')):
