@@ -12,7 +12,7 @@ import pytest
 from viewpulse.plans import jobs
 from viewpulse.plans.merge import merge_into_mart, published_mart
 from viewpulse.plans.pipeline import publish_mart
-from viewpulse.streaming.daily import events_from_the_future, start_daily_views
+from viewpulse.streaming.daily import STATE_PARTS, events_from_the_future, start_daily_views
 from viewpulse.streaming.ingest import RAW_EVENT_SCHEMA
 from viewpulse.streaming.mart import start_live_mart
 
@@ -110,3 +110,17 @@ def test_a_clock_that_runs_ahead_closes_no_day(spark, scratch, ahead):
     start_daily_views(spark, f"{scratch}/landing", f"{scratch}/daily", f"{scratch}/log", files_per_batch=1).awaitTermination()
     got = {r["date"]: r["views"] for r in spark.read.parquet(f"{scratch}/daily").collect()}
     assert got == {date(2024, 5, d): 3 for d in (1, 2, 3)}
+
+
+def test_daily_counts_keep_their_state_in_few_parts(spark, scratch):
+    """However many partitions the session shuffles into; its own setting stays as it was."""
+    time, key = "2024-05-01 12:00:00", "spark.sql.shuffle.partitions"
+    raw_events(spark, [("c", "1", time, time)]).write.parquet(f"{scratch}/landing")
+    before = spark.conf.get(key)
+    spark.conf.set(key, "20")
+    try:
+        start_daily_views(spark, f"{scratch}/landing", f"{scratch}/daily", f"{scratch}/log").awaitTermination()
+        assert spark.conf.get(key) == "20"
+    finally:
+        spark.conf.set(key, before)
+    assert len([part for part in os.listdir(f"{scratch}/log/state/0") if part.isdigit()]) == STATE_PARTS

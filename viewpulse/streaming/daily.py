@@ -21,6 +21,8 @@ from viewpulse.sources.events import flatten_events
 from viewpulse.streaming.ingest import landing_stream
 
 CLOCK_TOLERANCE = "1 day"
+# Every batch opens and saves each part of the state, and the open days are few.
+STATE_PARTS = 8
 
 
 def _too_new(tolerance: str) -> Column:
@@ -50,7 +52,17 @@ def daily_view_counts(events: DataFrame, lateness: str = "3 days", tolerance: st
 
 def start_daily_views(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
                       lateness: str = "3 days", files_per_batch: int | None = None) -> StreamingQuery:
-    """Append each closed day's views to the table; drains what has landed, then stops."""
+    """Append each closed day's views to the table; drains what has landed, then stops.
+
+    A new checkpoint keeps its state in ``STATE_PARTS`` parts, an older one in as many as it has.
+    """
     counts = daily_view_counts(landing_stream(spark, landing_dir, files_per_batch), lateness)
-    return (counts.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(table_path))
+    writer = (counts.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    # A stream takes the session's settings as they are when it starts.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", STATE_PARTS)
+    try:
+        return writer.start(table_path)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
