@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import edited, sentence, with_odd_rows
 from viewpulse.llm.components import components
-from viewpulse.llm.near_copies import link_near_copies
+from viewpulse.llm.near_copies import _neighbours, link_near_copies
 
 
 def shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
@@ -81,6 +83,20 @@ def test_empty_table_and_repeated_rows(spark):
     assert sorted(tuple(r) for r in link_near_copies(frame).collect()) == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False)]
 
 
+def test_alike_rows_are_linked_once_each():
+    """A large group gives no more links than it has rows, also where it goes on in the next batch."""
+    node = np.random.default_rng(3).permutation(600)
+    batches = [pa.RecordBatch.from_arrays([pa.array(np.zeros(300, np.int32)), pa.array(part), pa.array([b"signature" * 8] * 300)],
+                                          names=["tree", "node", "sorting"]) for part in (node[:300], node[300:])]
+    links = [(a, b) for found in _neighbours(iter(batches), 4, 0.7) for a, b in zip(*(c.to_pylist() for c in found.columns))]
+    assert len(links) <= 600 + 3
+    both = {i: set() for i in range(600)}
+    for a, b in links:
+        both[a].add(b)
+        both[b].add(a)
+    assert set(smallest_reachable(both).values()) == {0}
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 900)] + [(7, 7), (160, 100)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

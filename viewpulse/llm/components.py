@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.llm.tables import stored
 
 
+def stars(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node that these edges link to a smaller one, with the smallest that it is connected with: fewer edges that connect the same nodes."""
+    node, ends = np.unique(np.concatenate([one, two]), return_inverse=True)
+    left, right = ends[:len(one)], ends[len(one):]
+    label = np.arange(len(node))
+    while (label[left] != label[right]).any():
+        lower = np.minimum(label[left], label[right])
+        for side in (left, right):
+            np.minimum.at(label, label[side], lower)
+        while (label[label] != label).any():
+            label = label[label]
+    linked = label != np.arange(len(node))
+    return node[linked], node[label[linked]]
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to its smallest neighbour."""
     both = edges.select("high", "low").union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.llm.components import components
+from viewpulse.llm.components import components, stars
 from viewpulse.llm.shingles import mix, shingle_sets, signatures, text_chunks
 from viewpulse.llm.tables import stored
 
@@ -50,7 +50,10 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int, hashes_kept: int) -
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], depth: int, least: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of near rows in signature order that share a prefix and look alike in the whole signature."""
+    """Links between near rows in signature order that share a prefix and look alike in the whole signature.
+
+    Of many rows that are alike, each is linked with the smallest node only, not with all of its neighbours.
+    """
     last = None
     for batch in batches:
         tree, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
@@ -58,13 +61,15 @@ def _neighbours(batches: Iterator[pa.RecordBatch], depth: int, least: float) ->
         if last is not None:
             tree, node, order = (np.concatenate(pair) for pair in zip(last, (tree, node, order)))
         fresh = 0 if last is None else len(last[0])
+        pairs = []
         for gap in range(1, NEIGHBOURS + 1):
             begin = max(fresh - gap, 0)
             one, two = slice(begin, max(len(node) - gap, begin)), slice(begin + gap, max(len(node), begin + gap))
             same = (tree[one] == tree[two]) & (order[one, :depth] == order[two, :depth]).all(1)
             alike = np.flatnonzero(same)
             alike = alike[(order[one][alike] == order[two][alike]).mean(1) >= least]
-            yield pa.RecordBatch.from_arrays([pa.array(node[one][alike]), pa.array(node[two][alike])], names=["one", "two"])
+            pairs.append((node[one][alike], node[two][alike]))
+        yield pa.RecordBatch.from_arrays([pa.array(end) for end in stars(*map(np.concatenate, zip(*pairs)))], names=["one", "two"])
         last = tree[-NEIGHBOURS:], node[-NEIGHBOURS:], order[-NEIGHBOURS:]
 
 
