@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 
 from tests.llm.corpora import edited, sentence, with_odd_rows
 from viewpulse.llm.components import components
-from viewpulse.llm.near_copies import _neighbours, link_near_copies
+from viewpulse.llm.near_copies import Forest, _describe, _neighbours, link_near_copies
 
 
 def shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
@@ -97,6 +98,18 @@ def test_alike_rows_are_linked_once_each():
     assert set(smallest_reachable(both).values()) == {0}
 
 
+def test_connected_copies_are_not_linked_again(spark):
+    """A large group that some orders have connected gives no links in the others."""
+    rng, forest = random.Random(7), Forest.of_depth(4, 0.8)
+    original = sentence(rng, 200)
+    texts = spark.createDataFrame([(i, edited(rng, original, 1)) for i in range(300)], "node long, text string")
+    described = partial(_describe, width=5, hashes_kept=forest.trees * forest.depth)
+    nodes = texts.mapInArrow(described, "doc_id long, n_shingles long, set_key long, signature binary").withColumnRenamed("doc_id", "node")
+    regions = forest.regions(nodes)
+    near = components(forest.pairs(nodes, regions))
+    assert near.count() == 299 and forest.pairs(nodes, regions, near).count() == 0
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 900)] + [(7, 7), (160, 100)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

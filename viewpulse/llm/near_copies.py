@@ -25,6 +25,7 @@ from viewpulse.llm.shingles import mix, shingle_sets, signatures, text_chunks
 from viewpulse.llm.tables import stored
 
 DEPTH = 4
+FIRST_TREES = 2  # copies are neighbours in most orders; the others only link what these have left apart
 NEIGHBOURS = 3
 MISSED = 1e-5
 TILE_SHINGLES = 1 << 19
@@ -141,11 +142,17 @@ class Forest:
         rows = nodes.select("node", F.posexplode(prefixes).alias("tree", "prefix"))
         return rows.join(rows.groupBy("tree", "prefix").agg(F.count("*").alias("nodes")).where("nodes > 1"), ["tree", "prefix"])
 
-    def pairs(self, nodes: DataFrame, regions: DataFrame) -> DataFrame:
-        """Neighbours in each order that look alike."""
+    def pairs(self, nodes: DataFrame, regions: DataFrame, near: DataFrame | None = None) -> DataFrame:
+        """Neighbours in each order that look alike.
+
+        Those that ``near`` has connected already stand for their component, so they are not linked with one another again.
+        """
         step = 4 * self.depth
         rotated = F.expr(f"concat(substring(signature, 1 + {step} * tree), substring(signature, 1, {step} * tree))")
-        ordered = regions.join(nodes.select("node", "signature"), "node").select("tree", "node", rotated.alias("sorting"))
+        signed = nodes.select("node", "signature", F.col("node").alias("group"))
+        if near is not None:
+            signed = nodes.join(near, "node", "left").select("node", "signature", F.coalesce("component", "node").alias("group"))
+        ordered = regions.join(signed, "node").select("tree", F.col("group").alias("node"), rotated.alias("sorting"))
         # Spark samples the range keys on its driver, so they are kept short.
         return (ordered.repartitionByRange("tree", F.substring("sorting", 1, 64)).sortWithinPartitions("tree", "sorting", "node")
                 .mapInArrow(partial(_neighbours, depth=self.depth, least=self.least), "one long, two long"))
@@ -178,13 +185,14 @@ def link_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) ->
                    .agg(F.min("doc_id").alias("node"), F.min_by("signature", "doc_id").alias("signature")), "shingle-nodes")
 
     regions = stored(forest.regions(nodes), "shared-prefixes")
-    near = components(forest.pairs(nodes, regions))
+    near = components(forest.pairs(nodes, regions.where(F.col("tree") < FIRST_TREES)))
+    near = components(forest.pairs(nodes, regions.where(F.col("tree") >= FIRST_TREES), near).union(near))
     mixed = stored(_mixed(regions, near), "mixed-regions")
     if not mixed.isEmpty():
         again = texts.join(mixed, texts["doc_id"] == mixed["node"]).select("doc_id", "text")
         again = again.mapInArrow(partial(_describe, width=width, hashes_kept=deeper.trees * deeper.depth), described)
         again = stored(again.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "signature"), "deeper-signatures")
-        near = components(deeper.pairs(again, deeper.regions(again)).union(near))
+        near = components(deeper.pairs(again, deeper.regions(again), near).union(near))
 
     members = near.union(near.select("component", "component").distinct()).toDF("node", "near")
     members = stored(members.join(nodes.select("node", "n_shingles"), "node"), "near-members")
