@@ -114,3 +114,17 @@ def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 900)] + [(7, 7), (160, 100)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 100 for i in range(101, 161)}, **{i: 500 for i in range(501, 900)}}
+
+
+def test_edges_are_worked_out_once(spark):
+    """Links can be costly to find, so no turn asks for them again."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    path = spark.range(1, 41).selectExpr("id AS a", "id - 1 AS b")
+    assert components(path.mapInArrow(counted, path.schema)).where("component = 0").count() == 40
+    assert seen.value == 40

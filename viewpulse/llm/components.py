@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.llm.tables import stored
 
+EDGES_HELD = 1 << 17
+
 
 def stars(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every node that these edges link to a smaller one, with the smallest that it is connected with: fewer edges that connect the same nodes."""
@@ -24,19 +29,31 @@ def stars(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return node[linked], node[label[linked]]
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link the larger neighbours of every node to its smallest neighbour."""
-    both = edges.select("high", "low").union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    least = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("least"))
-    return (both.join(least, "high").where(F.col("low") > F.col("high"))
-            .select(F.col("low").alias("high"), F.col("least").alias("low")).distinct())
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges of one task as stars, so that a node has few smaller neighbours, however often it is linked."""
+    one = two = np.empty(0, dtype=np.int64)
+    for batch in batches:
+        one, two = stars(*(np.concatenate([held, new.to_numpy()]) for held, new in zip((one, two), batch.columns)))
+        if len(one) >= EDGES_HELD:
+            yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(two)], names=["high", "low"])
+            one = two = np.empty(0, dtype=np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(two)], names=["high", "low"])
+
+
+def _closer(edges: DataFrame) -> DataFrame:
+    """Link every node to the smallest neighbours of its smaller neighbours, then these to the smallest of them."""
+    least = edges.groupBy("high").agg(F.min("low").alias("least")).toDF("low", "least")
+    jumped = edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    ranked = jumped.withColumn("least", F.min("low").over(Window.partitionBy("high")))
+    return ranked.select(F.when(F.col("low") > F.col("least"), F.col("low")).otherwise(F.col("high")).alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link every node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    inner = edges.join(least, "high").where(F.col("low") > F.col("least")).select(F.col("low").alias("high"), F.col("least").alias("low"))
-    return inner.union(least.select("high", F.col("least").alias("low"))).distinct()
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour, which has none itself."""
+    ends = edges.select(F.col("high").alias("node"), "low", F.lit(False).alias("below")).union(
+        edges.select("low", F.lit(None).cast("long"), F.lit(True)))
+    nodes = ends.groupBy("node").agg(F.min("low").alias("least"), F.max("low").alias("most"), F.max("below").alias("below"))
+    return nodes.where("least < most or (below and least is not null)").agg(F.count("*")).first()[0] == 0
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -46,11 +63,8 @@ def components(edges: DataFrame) -> DataFrame:
     nodes to ever smaller ones, so the number of turns grows with the logarithm of the longest path.
     """
     one, two = (F.col(c) for c in edges.columns)
-    now = edges.where(one != two).select(F.greatest(one, two).alias("high"), F.least(one, two).alias("low")).distinct()
-    seen = None
+    now = stored(edges.where(one != two).mapInArrow(_contracted, "high long, low long"), "edges")
     while True:
-        now = stored(_small_star(_large_star(now)), "components")
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first()
-        if state == seen:
-            return now.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        seen = state
+        now = stored(_closer(now.mapInArrow(_contracted, now.schema)), "components")
+        if _are_stars(now):
+            return now.toDF("node", "component")
