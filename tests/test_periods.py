@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_viewers import record
-from viewpulse.plans import jobs
+from viewpulse.plans import backfill, jobs
 from viewpulse.plans.backfill import daily_mart, load_records, update_daily_mart
 from viewpulse.plans.export import export_filtered_csv
-from viewpulse.sources.snapshots import latest_snapshot
+from viewpulse.sources.snapshots import latest_snapshot, replace_parts
 
 RAW = "ANONID string, LOG string, GEO string"
 
@@ -60,6 +60,17 @@ def test_backfill_adds_only_what_is_new(spark, scratch):
     assert now.version == 2 and now.parts["2024-03-01"] == parts["2024-03-01"] and now.parts["2024-03-02"] != parts["2024-03-02"]
 
 
+def test_late_rows_are_merged_in_the_tasks_that_write_their_day(spark, scratch, monkeypatch):
+    content, talent = spark.createDataFrame([], "SHARE_URL string, TITLE string, TYPE string"), spark.createDataFrame([], "_ID string, NAME string, TYPE string")
+    events, mart, written = f"{scratch}/events", f"{scratch}/mart", []
+    monkeypatch.setattr(backfill, "replace_parts", lambda frame, *rest: (written.append(frame), replace_parts(frame, *rest)))
+    for viewer, content_id in (("a", "u"), ("b", "u"), ("c", None)):
+        load_records(spark, events, spark.createDataFrame([record(viewer, datetime(2024, 3, 1), content_id)[:3]], RAW))
+        update_daily_mart(spark, events, mart, content, talent)
+    assert written[-1]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r["date"], r["content_id"] or "", r["views"]) for r in daily_mart(spark, mart).collect()) == [(date(2024, 3, 1), "", 1), (date(2024, 3, 1), "u", 2)]
+
+
 def test_export_is_one_file_from_many_parts(spark, data_root, scratch):
     rows = jobs.known_mart_rows(spark, f"{data_root}/sf0.01").repartition(7)
     back = export_filtered_csv(spark, rows, scratch, "20240601")

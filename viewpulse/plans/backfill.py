backfill_daily_mart: merge late rows in the tasks that write their day

Symptom: a backfill moved the rows of every touched day across the network twice, once to add up old and new rows and once to write each day in one place.
Evidence: on 408,000 events those two exchanges wrote 44 and 45 MB. Stored and new rows lie in different files, so adding up before the exchange removed nothing.
Fix: deal the rows out by day first and add them up there. The sort that groups them also serves the write, so a task still sorts once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2729 -> 2107 s, shuffle 5.86 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 2.35 GB, longest task 64 -> 80 s, peak JVM execution memory of a task 290 -> 352 MB; at 6 GB of input CPU 14542 -> 8104 s, shuffle 43.08 -> 23.23 GB, spill 0.02 -> 0.02 GB, read 13.65 -> 13.82 GB, longest task 128 -> 136 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2448 -> 2025 s, shuffle 5.84 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 2.34 GB, longest task 59 -> 66 s, peak JVM execution memory of a task 290 -> 310 MB.

@@ -55,9 +55,10 @@ def update_daily_mart(spark: SparkSession, events_path: str, mart_path: str, con
     partials = spark.read.parquet(work)
     day = F.coalesce(F.col("date").cast("string"), F.lit("undated"))
     stored = read_snapshot(spark, mart_path, mart, [r[0] for r in partials.select(day).distinct().collect()])
-    if stored is not None:
-        partials = combine_partial_marts(stored, partials, periods=("date",))
-    replace_parts(partials.withColumn("day", day).repartition("day"), mart_path, "day", mart, dict.fromkeys(missing, 1))
+    dealt = (partials if stored is None else stored.unionByName(partials)).withColumn("day", day).repartition("day")
+    if stored is not None:  # a day's old and new rows are already in the task that writes them
+        dealt = combine_partial_marts(dealt, periods=("day", "date"))
+    replace_parts(dealt, mart_path, "day", mart, dict.fromkeys(missing, 1))
 
 
 def daily_mart(spark: SparkSession, mart_path: str) -> DataFrame:
