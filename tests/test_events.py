@@ -80,3 +80,16 @@ def test_dump_files(spark):
     got = sorted((r["file_name"], r["ANONID"], r["LOG"]) for r in records.collect())
     assert got == [("a.json", "x", "{}"), ("a.json", "y", None), ("indented.json", "z", '{"event":"play"}')]
     assert sorted(r["file_name"] for r in rejected.collect()) == ["lines.json", "truncated.json"]
+
+
+def test_dump_files_are_parsed_once(spark):
+    """Both results read what was split before; missing bodies, repeated files and records without keys stay as they were."""
+    dumps = spark.createDataFrame([
+        ("none.json", None), ("blank.json", ""), ("twice.json", '[{"ANONID":"x"},{}]'), ("twice.json", '[{"ANONID":"x"},{}]'),
+        ("twice.json", "{"), (None, "[1]"), ("tail.json", "[{}] {}"),
+    ], "file_name string, body string")
+    results = explode_dump_files(dumps)
+    records, rejected = (sorted((tuple(r) for r in frame.collect()), key=str) for frame in results)
+    assert records == [("twice.json", "x", None, None)] * 2 + [("twice.json", None, None, None)] * 2 + [(None, None, None, None)]
+    assert rejected == [("blank.json",), ("none.json",), ("tail.json",), ("twice.json",)]
+    assert all("ArrowEvalPython" not in frame._jdf.queryExecution().toString() for frame in results)

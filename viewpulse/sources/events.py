backfill_daily_mart: read and split dump files once

Symptom: dump files were read, split and parsed for the list of rejected files and again for the records, with whatever produces the files computed each time.
Evidence: on 408,000 events the files were shuffled twice at 114 MB each, and six steps of the plan ran the splitter.
Fix: store the split records once, with a mark for rejected files, and take both results from that copy. This also holds for ingest_event_files, where it was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2729 -> 2107 s, shuffle 5.86 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 2.35 GB, longest task 64 -> 80 s, peak JVM execution memory of a task 290 -> 352 MB; at 6 GB of input CPU 14542 -> 8104 s, shuffle 43.08 -> 23.23 GB, spill 0.02 -> 0.02 GB, read 13.65 -> 13.82 GB, longest task 128 -> 136 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2448 -> 2025 s, shuffle 5.84 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 2.34 GB, longest task 59 -> 66 s, peak JVM execution memory of a task 290 -> 310 MB.

@@ -23,6 +23,7 @@ from viewpulse.functions.payload import (
     parse_object,
     parse_value,
 )
+from viewpulse.session import run_folder
 from viewpulse.sources.json_arrays import array_elements
 
 _PARSED = "__payload_{}"
@@ -172,19 +173,24 @@ def explode_dump_files(dumps: DataFrame, body: str = "body", keep: list[str] | N
 
     Returns ``(records, rejected)``: records carry the ``keep`` columns of
     their file; ``rejected`` lists the ``keep`` columns of rejected files.
+    Both read one stored copy of the split files, so that ``dumps`` is read and parsed once.
     Each file is parsed inside one task, one element at a time; :func:`read_array_files` spreads large files.
     """
     keep = keep if keep is not None else ["file_name"]
     record_keys = record_keys or ["ANONID", "LOG", "GEO"]
     accept_repeated_keys(dumps.sparkSession)
     parsed = dumps.select(*keep, F.transform(array_elements(F.col(body)), parse_value).alias("__records"))
-    whole = F.coalesce(F.forall("__records", lambda r: r.isNotNull()), F.lit(False))
-    rejected = parsed.where(~whole).select(*keep)
-    elements = parsed.where(whole).select(*keep, F.explode("__records").alias("__rec"))
-    records = elements.select(
-        *keep,
+    judged = parsed.withColumn("__whole", F.coalesce(F.forall("__records", lambda r: r.isNotNull()), F.lit(False)))
+    # A rejected or empty file keeps one row, without a record.
+    elements = judged.select(*keep, "__whole", F.explode_outer(F.when(F.col("__whole"), F.col("__records"))).alias("__rec"))
+    split = elements.select(
+        *keep, "__whole", F.col("__rec").isNotNull().alias("__found"),
         *[F.try_variant_get(F.col("__rec"), f'$["{k}"]', "string").alias(k) for k in record_keys],
     )
+    folder = run_folder(dumps.sparkSession, "dump-records")
+    split.write.parquet(folder)
+    stored = dumps.sparkSession.read.schema(split.schema).parquet(folder)
+    records, rejected = stored.where("__found").select(*keep, *record_keys), stored.where("not __whole").select(*keep)
     return records, rejected
 
 
