@@ -83,3 +83,19 @@ def test_schema_counts_a_record_once_for_each_name(spark, scratch):
      .write.parquet(f"{scratch}/app_events.parquet"))
     rows = {r["column_name"]: (r["type"], r["present"], r["non_null"]) for r in discover_event_schema(spark, scratch).collect()}
     assert rows["content_id"] == ("string", 2, 1)
+
+
+def flattenings(frame) -> int:
+    """How many times the plan flattens a payload."""
+    return frame._jdf.queryExecution().optimizedPlan().toString().count("flatten(")
+
+
+def test_schema_flattens_each_payload_once(spark, scratch):
+    records = [(None, '{"x":1,"x":2.5,"y":null}', None, "f")] * 2 + [("a", "{}", "", None), ("b", None, '{"x":"1"} tail', "f")]
+    (spark.createDataFrame(records, "ANONID string, LOG string, GEO string, source_file string").selectExpr("*", "timestamp'2024-01-01' received_at")
+     .write.parquet(f"{scratch}/app_events.parquet"))
+    schema = discover_event_schema(spark, scratch)
+    assert {r["column_name"]: tuple(r)[1:] for r in schema.collect()} == {
+        "x": ("double", 2, 2), "y": ("string", 2, 0), "ANONID": ("string", 4, 2), "source_file": ("string", 4, 3),
+        "received_at": ("timestamp", 4, 4), "LOG": ("string", 1, 0), "GEO": ("string", 4, 2)}
+    assert flattenings(schema) == 2

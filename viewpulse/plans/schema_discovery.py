discover_event_schema: flatten each payload once

Symptom: listing the columns of event payloads took far more CPU than parsing them.
Evidence: the list of a record's names and values is read several times to find repeated names. Spark copied the whole flattening into each of these places: 12 flattenings in the plan for two payloads.
Fix: make the list a column of its own before repeated names are looked for.
Effect: at 1 GB of input CPU 1487 -> 957 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 119 -> 78 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8232 -> 4624 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.83 GB, longest task 246 -> 117 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1472 -> 960 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 123 -> 74 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -29,8 +29,9 @@ def discover_event_schema(records: DataFrame, payloads: tuple[str, str] = ("LOG"
         *[F.col(c) for c in outer], *[F.col(p) for p in payloads],
         *[parse_object(F.col(p)).alias(f"__{p}") for p in payloads])
     found = [flattened_entries(F.try_variant_get(F.col(f"__{p}"), "$", "map<string,variant>")) for p in (first, last)]
-    payload_entries = last_of_each_name(F.concat(*found))
-    entries = parsed.select(F.explode(payload_entries).alias("e")).select(
+    # Entries are a column of their own before repeated names are looked for, which reads them several times.
+    flattened = parsed.select(F.concat(*found).alias("entries"))
+    entries = flattened.select(F.explode(last_of_each_name(F.col("entries"))).alias("e")).select(
         F.col("e.name").alias("column_name"), _kind(F.col("e.value")).alias("kind"))
     payload_stats = entries.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("present"),
