@@ -7,7 +7,7 @@ import json
 import pytest
 
 from viewpulse.plans.jobs import discover_event_schema, ingest_changing_events
-from viewpulse.sources.changing_events import column_names, long_form, with_every_name
+from viewpulse.sources.changing_events import column_names, long_form, merged_records, with_every_name
 
 SCHEMA = "record_id long, app_build string, ANONID string, LOG string, GEO string"
 
@@ -99,3 +99,10 @@ def test_schema_flattens_each_payload_once(spark, scratch):
         "x": ("double", 2, 2), "y": ("string", 2, 0), "ANONID": ("string", 4, 2), "source_file": ("string", 4, 3),
         "received_at": ("timestamp", 4, 4), "LOG": ("string", 1, 0), "GEO": ("string", 4, 2)}
     assert flattenings(schema) == 2
+
+
+def test_records_are_merged_with_each_payload_flattened_once(spark):
+    twice = [(1, None, None, '{"x":1,"x":2}', ""), (1, None, None, '{"x":1,"x":2}', ""), (None, None, None, None, "{}")]
+    merged = merged_records(spark.createDataFrame(twice, SCHEMA), "record_id")
+    assert sorted((r[0] or 0, r[1]) for r in merged.selectExpr("record_id", "to_json(record)").collect()) == [(0, "{}"), (1, '{"GEO":"","x":2}'), (1, '{"GEO":"","x":2}')]
+    assert flattenings(merged) == 2

ingest_changing_events: parse and flatten each payload once when merging records

Symptom: merging a record's payloads into one object took most of the CPU of the load.
Evidence: of 11 s on 4,000 records, 6 s went into that step. Its plan held 12 flattenings for two payloads, as the list of names and values and the check for a JSON object were copied to every place that reads them.
Fix: make the check and the list columns of their own, which later expressions read.
Effect: at 1 GB of input CPU 743 -> 525 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3410 -> 1808 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 153 -> 58 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 769 -> 502 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 49 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -29,11 +29,14 @@ def merged_records(records: DataFrame, key: str, payloads: list[str] | None = No
     payloads = payloads or PAYLOAD_COLUMNS
     entry = lambda name, text: F.struct(F.lit(name).alias("name"), text.cast("string").cast("variant").alias("value"))
     outer = [entry(c, F.col(c)) for c in records.columns if c != key and c not in payloads]
-    raw = [entry(p, F.when(parse_object(F.col(p)).isNull(), F.col(p))) for p in payloads]
-    found = [F.when(parse_object(F.col(p)).isNotNull(), flattened_entries(F.from_json(p, "map<string,variant>"))) for p in payloads]
+    # Whether a payload is an object, and then all entries, are columns of their own, as what follows reads them several times.
+    parsed = records.select("*", *[parse_object(F.col(p)).isNotNull().alias(f"__object_{p}") for p in payloads])
+    raw = [entry(p, F.when(~F.col(f"__object_{p}"), F.col(p))) for p in payloads]
+    found = [F.when(F.col(f"__object_{p}"), flattened_entries(F.from_json(p, "map<string,variant>"))) for p in payloads]
     given = F.filter(F.array(*outer, *raw), lambda e: e["value"].isNotNull())
-    entries = last_of_each_name(F.concat(given, *[F.coalesce(f, F.array().cast("array<struct<name:string,value:variant>>")) for f in found]))
-    return records.select(key, F.to_variant_object(F.map_from_entries(entries)).alias("record"))
+    entries = F.concat(given, *[F.coalesce(f, F.array().cast("array<struct<name:string,value:variant>>")) for f in found])
+    flattened = parsed.select(key, entries.alias("__entries"))
+    return flattened.select(key, F.to_variant_object(F.map_from_entries(last_of_each_name(F.col("__entries")))).alias("record"))
 
 
 def _named_values(record: Column) -> Column:
